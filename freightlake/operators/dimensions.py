@@ -54,9 +54,14 @@ def dim_customer(party: DataFrame) -> DataFrame:
 
 
 def unit_m3(prefix: str = "") -> F.Column:
-    """Unit volume in m³ from centimetre measures, exact in decimal."""
+    """Unit volume in m³ from centimetre measures, exact in decimal.
+
+    Three ``decimal(8,2)`` factors times 10⁻⁶ need at most 13 integer digits and 12
+    decimals, so ``decimal(25,12)`` holds every value exactly and leaves room for a
+    further multiplication by a quantity without losing scale.
+    """
     return (F.col(f"{prefix}height_cm") * F.col(f"{prefix}width_cm") * F.col(f"{prefix}length_cm")
-            * F.lit(0.000001).cast("decimal(7,6)")).cast("decimal(38,12)")
+            * F.lit(0.000001).cast("decimal(7,6)")).cast("decimal(25,12)")
 
 
 def dim_item(sku: DataFrame, party: DataFrame) -> DataFrame:
@@ -67,7 +72,7 @@ def dim_item(sku: DataFrame, party: DataFrame) -> DataFrame:
     owners = party.select(F.col("party_id").alias("owner_id"), F.col("code").alias("owner_code"))
     return sku.join(F.broadcast(owners), "owner_id", "inner").select(
         "sku_id", "owner_id", "owner_code", "sku_code", "description", "product_group", "brand",
-        "category", "weight_kg", unit_m3().alias("unit_m3"), "issue_multiple", "unit_price",
+        "category", "weight_kg", unit_m3().cast("decimal(38,12)").alias("unit_m3"), "issue_multiple", "unit_price",
         F.col("unit_price").isNull().alias("missing_price"))
 
 

@@ -210,7 +210,9 @@ def fact_margin(freight_invoice: DataFrame, cost_entry_quarantined: DataFrame,
     order_grain = (orders.join(freight_cost, "order_id", "left")
                    .join(shipping_keys(manifest_order, vehicles), "order_id", "left"))
 
-    inv = freight_invoice.join(order_grain, "order_id", "inner")
+    inv = freight_invoice.select(
+        "invoice_id", "customer_id", "order_id", "gross_freight", "net_freight",
+        "billed_weight_kg", "invoice_date", "billing_month").join(order_grain, "order_id", "inner")
     freight = inv.select(
         F.lit(1).alias("op_type"), F.col("invoice_id").alias("source_id"),
         F.lit(False).alias("return_cost"),
@@ -225,6 +227,7 @@ def fact_margin(freight_invoice: DataFrame, cost_entry_quarantined: DataFrame,
         F.coalesce(F.year("billing_month"), F.lit(-1)).cast("int").alias("year"))
 
     returns = (cost_entry_quarantined.filter(F.col("category") == "RETURN_REDELIVERY")
+               .select("cost_id", "customer_id", "order_id", "amount", "billing_month", "posted_on")
                .join(orders.select("order_id", "mode", "dest_city_id"), "order_id", "inner"))
     ret = returns.select(
         F.lit(1).alias("op_type"), F.col("cost_id").alias("source_id"),

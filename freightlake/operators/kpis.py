@@ -60,7 +60,7 @@ def monthly_order_volume(fact_tracking: DataFrame, dim_date: DataFrame,
     per_month = (fact_tracking.select("request_key", "order_id")
                  .join(F.broadcast(cal), "request_key", "inner")
                  .filter(F.col("year_month") < cutoff)
-                 .groupBy("year_month", "order_id").agg()
+                 .select("year_month", "order_id").distinct()
                  .groupBy("year_month").agg(F.count(F.lit(1)).alias("orders")))
     # One row per calendar month: a small, bounded set for the ordered window.
     best = F.row_number().over(Window.orderBy(F.desc("orders"), "year_month"))

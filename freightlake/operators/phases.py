@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from freightlake.functions.columns import phase_rank
 
-_ORDER = Window.partitionBy("order_id").orderBy("rank", "entered_at", "event_id")
+
+
+def _order():
+    return Window.partitionBy("order_id").orderBy("rank", "entered_at", "event_id")
 
 
 def ranked_events(order_phase: DataFrame) -> DataFrame:
@@ -22,13 +25,13 @@ def ranked_events(order_phase: DataFrame) -> DataFrame:
     ``violation`` (entry strictly earlier than the previous event's; ties pass).
     """
     ev = (order_phase.withColumn("rank", phase_rank("phase"))
-          .withColumn("_prev_event", F.lag("event_id").over(_ORDER))
+          .withColumn("_prev_event", F.lag("event_id").over(_order()))
           .filter(F.col("_prev_event").isNull() | (F.col("_prev_event") != F.col("event_id")))
           .drop("_prev_event"))
     return (ev.withColumns({
-        "prev_entered_at": F.lag("entered_at").over(_ORDER),
-        "next_entered_at": F.lead("entered_at").over(_ORDER),
-        "is_last": F.lead("event_id").over(_ORDER).isNull(),
+        "prev_entered_at": F.lag("entered_at").over(_order()),
+        "next_entered_at": F.lead("entered_at").over(_order()),
+        "is_last": F.lead("event_id").over(_order()).isNull(),
     }).withColumn("violation",
                   F.coalesce(F.col("entered_at") < F.col("prev_entered_at"), F.lit(False))))
 

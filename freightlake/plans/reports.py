@@ -17,7 +17,7 @@ from freightlake.operators import phases as P
 from freightlake.operators import quality as Q
 from freightlake.operators import rating as R
 from freightlake.operators import stock as S
-from freightlake.operators.deliveries import quarantine_delivery_date
+from freightlake.operators.deliveries import quarantine_delivery_date as _quarantine_delivery
 from freightlake.plans.star import Star
 from freightlake.settings import DEFAULT
 from freightlake.sources.tables import Sources
@@ -117,8 +117,8 @@ def latest_snapshot_balance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ rules
 
-def quarantine_delivery_date_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quarantine_delivery_date(_src(spark, source_dir).delivery)
+def quarantine_delivery_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _quarantine_delivery(_src(spark, source_dir).delivery)
 
 
 def quarantine_cost_period(spark: SparkSession, source_dir: str) -> DataFrame:
