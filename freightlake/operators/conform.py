@@ -82,8 +82,12 @@ class RuleMeasure:
     measure: int
 
 
-def conform_tables(raw: Mapping[str, DataFrame], settings=DEFAULT) -> dict[str, DataFrame]:
-    """Apply the seven rules to their tables and pass every other table through unchanged."""
+def conform_tables(raw: Mapping[str, DataFrame], settings=DEFAULT,
+                   dead: list[str] | None = None) -> dict[str, DataFrame]:
+    """Apply the seven rules to their tables and pass every other table through unchanged.
+
+    ``dead`` is the list of catalogue columns to drop; when omitted it is measured.
+    """
     out = dict(raw)
     out["delivery"] = quarantine_delivery_date(raw["delivery"], settings.window_start,
                                                settings.window_end)
@@ -91,7 +95,7 @@ def conform_tables(raw: Mapping[str, DataFrame], settings=DEFAULT) -> dict[str,
                                                settings.window_end)
     out["order_head"] = flag_broken_timeline(raw["order_head"], raw["order_phase"])
     out["stock_move"] = flag_unreconciled_ledger(raw["stock_move"], raw["stock_snapshot"])
-    out["sku"] = drop_dead_columns(flag_missing_price(raw["sku"]))
+    out["sku"] = drop_dead_columns(flag_missing_price(raw["sku"]), dead)
     out["freight_invoice"] = flag_token_freight(raw["freight_invoice"], settings.token_threshold)
     return out
 

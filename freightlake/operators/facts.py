@@ -45,12 +45,12 @@ def latest_parameter(parameters: DataFrame, key: str, key_col: str = "key",
 
 
 def fact_tracking(order_line: DataFrame, orders_flagged: DataFrame, sku: DataFrame,
-                  current_delivery_clean: DataFrame, manifest_order: DataFrame,
-                  vehicles: DataFrame | None = None) -> DataFrame:
+                  current_delivery_clean: DataFrame, shipping: DataFrame) -> DataFrame:
     """One row per order line with its delivery outcome, measures and quality flags.
 
     ``orders_flagged`` is ``order_head`` with ``broken_timeline``; the delivery side is
-    each order's current record after the delivery-date quarantine. Partition column:
+    each order's current record after the delivery-date quarantine; ``shipping`` is
+    :func:`shipping_keys`. Partition column:
     year of the request. The on-time flag measures timeliness only, not completeness.
     """
     orders = orders_flagged.select("order_id", "customer_id", "dest_city_id", "mode",
@@ -59,7 +59,7 @@ def fact_tracking(order_line: DataFrame, orders_flagged: DataFrame, sku: DataFra
         "order_id", "promised_date", "internal_deadline", "delivered_at", "delay_reason",
         "invalid_delivery_date")
     order_grain = (orders.join(deliveries, "order_id", "left")
-                   .join(shipping_keys(manifest_order, vehicles), "order_id", "left"))
+                   .join(shipping, "order_id", "left"))
     items = sku.select("sku_id", F.col("weight_kg").alias("_item_kg"), unit_m3().alias("_unit_m3"))
     lines = order_line.select("line_id", "order_id", "sku_id", "quantity", "line_value")
     rows = lines.join(order_grain, "order_id", "inner").join(items, "sku_id", "inner")
@@ -130,8 +130,7 @@ def order_line_quantity(order_line: DataFrame) -> DataFrame:
 
 
 def fact_freight(freight_invoice: DataFrame, order_head: DataFrame, order_line: DataFrame,
-                 city: DataFrame, targets: DataFrame, manifest_order: DataFrame,
-                 vehicles: DataFrame | None = None,
+                 city: DataFrame, targets: DataFrame, shipping: DataFrame,
                  threshold: Decimal = DEFAULT.token_threshold) -> DataFrame:
     """One row per freight invoice of a known order, with weight band, target and carrier.
 
@@ -141,7 +140,7 @@ def fact_freight(freight_invoice: DataFrame, order_head: DataFrame, order_line:
     orders = order_head.select("order_id", "dest_city_id", F.col("mode").alias("_mode"),
                                F.col("dest_type").alias("_dest_type"), "budget_value")
     order_grain = (orders.join(order_line_quantity(order_line), "order_id", "left")
-                   .join(shipping_keys(manifest_order, vehicles), "order_id", "left"))
+                   .join(shipping, "order_id", "left"))
     regions = city.select(F.col("city_id").alias("dest_city_id"), "commercial_region")
     target_keys = targets.select("commercial_region", F.col("dest_type").alias("_dest_type"),
                                  "target_key")
@@ -193,8 +192,7 @@ MARGIN_COLUMNS = [
 
 
 def fact_margin(freight_invoice: DataFrame, cost_entry_quarantined: DataFrame,
-                order_head: DataFrame, manifest_order: DataFrame,
-                vehicles: DataFrame | None = None,
+                order_head: DataFrame, shipping: DataFrame,
                 tax_rate: Decimal = DEFAULT.revenue_tax_rate,
                 threshold: Decimal = DEFAULT.token_threshold) -> DataFrame:
     """Contribution margin of each billed transport operation and each return cost.
@@ -208,7 +206,7 @@ def fact_margin(freight_invoice: DataFrame, cost_entry_quarantined: DataFrame,
     freight_cost = (cost_entry_quarantined.filter(F.col("category") == "FREIGHT_COST")
                     .groupBy("order_id").agg(F.sum("amount").alias("_freight_cost")))
     order_grain = (orders.join(freight_cost, "order_id", "left")
-                   .join(shipping_keys(manifest_order, vehicles), "order_id", "left"))
+                   .join(shipping.select("order_id", "vehicle_key"), "order_id", "left"))
 
     inv = freight_invoice.select(
         "invoice_id", "customer_id", "order_id", "gross_freight", "net_freight",

@@ -148,12 +148,17 @@ class Star:
     def dimensions(self) -> dict[str, DataFrame]:
         return {n: getattr(self, n) for n in DIMENSIONS}
 
+    # shared order-grain steps
+    @cached_property
+    def shipping(self) -> DataFrame:
+        """Per order: carrier and vehicle key from its manifests (used by three facts)."""
+        return FX.shipping_keys(self.c["manifest_order"], self.dim_vehicle)
+
     # facts
     @cached_property
     def fact_tracking(self) -> DataFrame:
         return FX.fact_tracking(self.c["order_line"], self.c.order_head, self.c.sku,
-                                self.c.current_delivery, self.c["manifest_order"],
-                                self.dim_vehicle)
+                                self.c.current_delivery, self.shipping)
 
     @cached_property
     def fact_stock_snapshot(self) -> DataFrame:
@@ -167,15 +172,13 @@ class Star:
     @cached_property
     def fact_freight(self) -> DataFrame:
         return FX.fact_freight(self.c.freight_invoice, self.c.order_head, self.c["order_line"],
-                               self.c["city"], self.dim_freight_target,
-                               self.c["manifest_order"], self.dim_vehicle,
+                               self.c["city"], self.dim_freight_target, self.shipping,
                                self.settings.token_threshold)
 
     @cached_property
     def fact_margin(self) -> DataFrame:
         return FX.fact_margin(self.c.freight_invoice, self.c.cost_entry, self.c.order_head,
-                              self.c["manifest_order"], self.dim_vehicle,
-                              self.settings.revenue_tax_rate, self.settings.token_threshold)
+                              self.shipping, self.settings.revenue_tax_rate, self.settings.token_threshold)
 
     def facts(self) -> dict[str, DataFrame]:
         return {n: getattr(self, n) for n in FACTS}
