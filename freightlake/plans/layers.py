@@ -373,3 +373,36 @@ def refresh_all(spark: SparkSession, source_dir: str, years: list[int] | None =
             break
     return spark.createDataFrame(report, "stage string, passed boolean, seconds double, "
                                          "detail string")
+
+
+# ------------------------------------------------------------------ incremental and streaming
+
+def merge_delivery_feed(spark: SparkSession, source_dir: str, lake_dir: str | None = None,
+                        period: str = "year") -> DataFrame:
+    """Replay the delivery change feed into the current delivery table, one batch per
+    period of ``updated_at``; already merged batches are skipped on a rerun."""
+    from freightlake.streaming.incremental import replay_delivery_feed
+    root = lake_root(spark, source_dir, lake_dir)
+    return replay_delivery_feed(spark, read_table(spark, source_dir, "delivery"),
+                                f"{root}/delivery_current", period)
+
+
+def mirror_phase_events_incremental(spark: SparkSession, source_dir: str,
+                                    lake_dir: str | None = None,
+                                    max_days: int | None = None) -> DataFrame:
+    """Load the pending days of phase events into the append-only mirror; return it."""
+    from freightlake.streaming.incremental import PhaseEventMirror
+    root = lake_root(spark, source_dir, lake_dir)
+    mirror = PhaseEventMirror(spark, f"{root}/phase_events_mirror")
+    mirror.load(read_table(spark, source_dir, "order_phase"), max_days=max_days)
+    return mirror.table()
+
+
+def stream_current_phase(spark: SparkSession, source_dir: str,
+                         lake_dir: str | None = None) -> DataFrame:
+    """Stream the phase events and return the current phase per order."""
+    from freightlake.sources.tables import table_path
+    from freightlake.streaming.current_phase import run_current_phase_stream
+    root = lake_root(spark, source_dir, lake_dir)
+    return run_current_phase_stream(spark, table_path(source_dir, "order_phase"),
+                                    f"{root}/current_phase_stream")

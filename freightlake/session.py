@@ -17,7 +17,7 @@ SESSION_DEFAULTS: dict[str, str] = {
 
 def build_session(master: str | None = None, app_name: str = "freightlake",
                   conf: dict[str, str] | None = None) -> SparkSession:
-    builder = SparkSession.builder.appName(app_name)
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.showConsoleProgress", "false")
     if master:
         builder = builder.master(master)
     for k, v in {**SESSION_DEFAULTS, **(conf or {})}.items():
