@@ -23,7 +23,7 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
 def as_rows(one_row: DataFrame, checks: Sequence[str], label: str = "check",
             value: str = "n", value_type: str = "bigint") -> DataFrame:
     """Turn the columns ``checks`` of a one-row frame into (label, value) rows, in that order."""
-    items = [F.struct(F.lit(c).alias(label), F.col(c).cast(value_type).alias(value))
+    items = [F.struct(F.lit(c).alias(label), F.col(f"`{c}`").cast(value_type).alias(value))
              for c in checks]
     return one_row.select(F.inline(F.array(*items)))
 
