@@ -1,8 +1,8 @@
 """The warehouse target: dimensions replaced whole, fact years swapped one by one.
 
 The target is a Parquet table store. Each load writes the selected years of a fact into
-a new folder ``<root>/facts/<fact>/runs/<load_id>/year=<y>``; appending the load's
-(fact, year, load_id) rows to the load log is the swap, so readers see either the old
+a new folder ``<root>/facts/<fact>/runs/<write_id>/year=<y>``; appending the load's
+(fact, year, load id, folder) rows to the load log is the swap, so readers see either the old
 or the new rows of a year, never both, and years not selected keep pointing at their
 earlier loads. With a transactional table format on the cluster the same job maps to
 ``replaceWhere`` on the year column.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from freightlake.sources import lake as L
 
-_LOG_SCHEMA = "kind string, table string, year int, load_id string, loaded_at timestamp"
+_LOG_SCHEMA = "kind string, table string, year int, load_id string, folder string, loaded_at timestamp"
 
 
 class ParquetWarehouse:
@@ -32,7 +32,7 @@ class ParquetWarehouse:
 
     def _append_log(self, rows: list[tuple]) -> None:
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        data = [(k, t, y, lid, now) for k, t, y, lid in rows]
+        data = [(k, t, y, lid, folder, now) for k, t, y, lid, folder in rows]
         (self.spark.createDataFrame(data, _LOG_SCHEMA).coalesce(1)
          .write.mode("append").json(self._log))
 
@@ -42,21 +42,22 @@ class ParquetWarehouse:
         return self.spark.read.schema(_LOG_SCHEMA).json(self._log).collect()
 
     def _current(self) -> dict[tuple[str, str, int | None], str]:
-        """(kind, table, year) -> load id of its latest load."""
+        """(kind, table, year) -> folder of its latest load."""
         latest: dict = {}
-        for e in sorted(self._entries(), key=lambda e: (e["loaded_at"], e["load_id"])):
-            latest[(e["kind"], e["table"], e["year"])] = e["load_id"]
+        for e in sorted(self._entries(), key=lambda e: (e["loaded_at"], e["folder"])):
+            latest[(e["kind"], e["table"], e["year"])] = e["folder"]
         return latest
 
     def replace_dimension(self, name: str, df: DataFrame, load_id: str) -> int:
-        n = L.write_table(df, f"{self.root}/dims/{name}/runs/{load_id}")
-        self._append_log([("dimension", name, None, load_id)])
+        folder = f"{self.root}/dims/{name}/runs/{L.new_run_id()}"
+        n = L.write_table(df, folder)
+        self._append_log([("dimension", name, None, load_id, folder)])
         return n
 
     def replace_years(self, fact: str, df: DataFrame, years: list[int], load_id: str) -> dict[int, int]:
         """Write the rows of ``years`` and swap each of those years in; returns rows per
         year as written."""
-        path = f"{self.root}/facts/{fact}/runs/{load_id}"
+        path = f"{self.root}/facts/{fact}/runs/{L.new_run_id()}"
         sel = df.filter(F.col("year").isin(*years))
         (sel.hint("rebalance", "year").write.mode("errorifexists").option("compression", "zstd")
          .partitionBy("year").parquet(path))
@@ -64,7 +65,7 @@ class ParquetWarehouse:
         written = {r["year"]: r["n"] for r in back.groupBy("year").agg(F.count(F.lit(1)).alias("n"))
                    .collect()}
         if written:
-            self._append_log([("fact", fact, y, load_id) for y in sorted(written)])
+            self._append_log([("fact", fact, y, load_id, path) for y in sorted(written)])
         return written
 
     def loaded(self, load_id: str) -> set[tuple[str, int]]:
@@ -72,18 +73,16 @@ class ParquetWarehouse:
                 if e["load_id"] == load_id and e["kind"] == "fact"}
 
     def read_fact(self, fact: str, schema) -> DataFrame:
-        by_load: dict[str, list[int]] = defaultdict(list)
-        for (kind, table, year), load_id in self._current().items():
+        by_folder: dict[str, list[int]] = defaultdict(list)
+        for (kind, table, year), folder in self._current().items():
             if kind == "fact" and table == fact:
-                by_load[load_id].append(year)
+                by_folder[folder].append(year)
         out = self.spark.createDataFrame([], schema)
-        for load_id, years in by_load.items():
-            base = f"{self.root}/facts/{fact}/runs/{load_id}"
+        for base, years in by_folder.items():
             part = (self.spark.read.schema(schema).option("basePath", base)
                     .parquet(*[f"{base}/year={y}" for y in years]))
             out = out.unionByName(part)
         return out
 
     def read_dimension(self, name: str) -> DataFrame:
-        load_id = self._current()[("dimension", name, None)]
-        return self.spark.read.parquet(f"{self.root}/dims/{name}/runs/{load_id}")
+        return self.spark.read.parquet(self._current()[("dimension", name, None)])
