@@ -109,7 +109,7 @@ def raw_layer(spark: SparkSession, source_dir: str, lake_dir: str | None = None
 
 def conform_silver(spark: SparkSession, source_dir: str, lake_dir: str | None = None,
                    expected: dict[str, int] | None = None,
-                   settings: Settings = DEFAULT) -> DataFrame:
+                   settings: Settings = DEFAULT, parallelism: int = 4) -> DataFrame:
     """Build the cleaned layer from the current raw run and audit every rule.
 
     Tables are written to a new, unpublished run; each rule's measure is taken from the
@@ -121,15 +121,24 @@ def conform_silver(spark: SparkSession, source_dir: str, lake_dir: str | None =
     run_id, started = L.new_run_id(), time.time()
     dead = C.dead_columns(raw["sku"])
     cleaned = C.conform_tables(raw, settings, dead)
-    counts = {}
-    for name, df in cleaned.items():
-        counts[name] = L.write_table(df, L.run_path(root, CLEAN, run_id, name))
+
+    def write_one(name: str) -> tuple[str, int, int]:
+        written = L.write_table(cleaned[name], L.run_path(root, CLEAN, run_id, name))
+        return name, raw[name].count(), written
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        sizes = list(pool.map(write_one, cleaned))
+    counts = {n: w for n, _, w in sizes}
+    lost = {n: (r, w) for n, r, w in sizes}
     written = {n: L.read_run(spark, root, CLEAN, run_id, n) for n in cleaned}
-    lost = {n: (raw[n].count(), c) for n, c in counts.items()}
-    measures = []
-    for rule, (table, measure) in C.RULE_MEASURES.items():
+
+    def measure_one(item):
+        rule, (table, measure) = item
         value = written[table].agg(measure(written[table]).alias("m")).first()["m"]
-        measures.append((rule, table, int(value)))
+        return rule, table, int(value)
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        measures = list(pool.map(measure_one, C.RULE_MEASURES.items()))
     measures.append(("drop_dead_columns", "sku", len(dead)))
     expected = expected or {}
     rows = [(r, t, m, expected.get(r), expected.get(r) is None or expected.get(r) == m)
@@ -161,27 +170,34 @@ def clean_layer(spark: SparkSession, source_dir: str, lake_dir: str | None = Non
 # ------------------------------------------------------------------ star schema
 
 def build_gold(spark: SparkSession, source_dir: str, lake_dir: str | None = None,
-               settings: Settings = DEFAULT) -> DataFrame:
+               settings: Settings = DEFAULT, parallelism: int = 4) -> DataFrame:
     """Write every dimension and fact of the star schema as a new gold run.
 
     Dimensions are written first and the facts use the written vehicle dimension; the
     per-order shipping roll-up feeds three facts, so it is persisted for the build.
+    Independent tables are written by concurrent jobs so that small tables do not
+    wait on each other.
     Facts are partitioned by year; a new run replaces the whole fact, so stale years
     disappear from the published layer. Returns (table, kind, rows, partitions).
     """
     root = lake_root(spark, source_dir, lake_dir)
     star = Star(spark, clean_layer(spark, source_dir, lake_dir, settings))
     run_id, started = L.new_run_id(), time.time()
-    out = []
-    for name in DIMENSIONS:
+    def write_dim(name: str) -> tuple:
         n = L.write_table(getattr(star, name), L.run_path(root, GOLD, run_id, name))
-        out.append((name, "dimension", n, None))
+        return name, "dimension", n, None
+
+    def write_fact(name: str) -> tuple:
+        rows, parts = L.write_fact(getattr(star, name), L.run_path(root, GOLD, run_id, name))
+        return name, "fact", rows, parts
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        out = list(pool.map(write_dim, DIMENSIONS))
     star.__dict__["dim_vehicle"] = L.read_run(spark, root, GOLD, run_id, "dim_vehicle")
     shipping = star.shipping.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for name in FACTS:
-            rows, parts = L.write_fact(getattr(star, name), L.run_path(root, GOLD, run_id, name))
-            out.append((name, "fact", rows, parts))
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            out += list(pool.map(write_fact, FACTS))
     finally:
         shipping.unpersist()
     L.publish(spark, root, GOLD, run_id, [r[0] for r in out])
