@@ -276,3 +276,16 @@ def phase_duration_quantiles(hours: DataFrame, accuracy: int = 10000) -> DataFra
         q.alias("_q")).select("phase", "events", "mean_hours",
                               F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"))
 
+
+
+def otif_by_carrier(fact_tracking: DataFrame, dim_carrier: DataFrame,
+                    dim_date: DataFrame) -> DataFrame:
+    """On-time rate per carrier and promise year over distinct orders; orders without a
+    manifest carrier are left out."""
+    carriers = dim_carrier.select("carrier_id", "carrier_name")
+    rows = with_promise_year(fact_tracking.filter(F.col("carrier_id").isNotNull()), dim_date)
+    counts = _otif_counts(order_outcomes(rows, ["carrier_id", "pyear"]), ["carrier_id", "pyear"])
+    return (counts.join(carriers, "carrier_id", "left")
+            .select("carrier_id", "carrier_name", F.col("pyear").alias("year"),
+                    "delivered_orders", "on_time_orders",
+                    ratio("on_time_orders", "delivered_orders").alias("otif")))

@@ -39,6 +39,12 @@ def table_census(tables: Mapping[str, DataFrame],
     return out.orderBy(F.desc("rows"), "table")
 
 
+def empty_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every table with its row count and whether it is empty."""
+    census = table_census(tables)
+    return census.select("table", "rows", (F.col("rows") == 0).alias("empty"))
+
+
 def _render(c: F.Column, dtype: T.DataType) -> F.Column:
     """A value as profile text: plain decimals, ISO dates, timestamps without zero fraction."""
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):

@@ -189,3 +189,30 @@ def derive_stock_movements(order_line: DataFrame, order_head: DataFrame,
                           F.lit(None).cast("bigint").alias("order_id"), "receipt_id",
                           F.lit(None).cast("bigint").alias("source_line_id"))
     return out.unionByName(ins)
+
+
+# Commercial region of each geographic region outside São Paulo state.
+REGION_BY_GEO = {"SE": "SOUTHEAST", "S": "SOUTH", "NE": "NORTHEAST", "N": "NORTH_CENTER",
+                 "CO": "NORTH_CENTER"}
+
+
+def commercial_region(state: F.Column, name: F.Column, geo_region: F.Column,
+                      capital: str = "São Paulo") -> F.Column:
+    """Commercial region by rule: São Paulo state splits into its capital and interior;
+    north and centre-west merge; the other geographic regions stay."""
+    by_geo = None
+    for geo, region in REGION_BY_GEO.items():
+        by_geo = (F.when(geo_region == geo, F.lit(region)) if by_geo is None
+                  else by_geo.when(geo_region == geo, F.lit(region)))
+    return (F.when(state == "SP", F.when(name == capital, F.lit("SP_CAPITAL"))
+                   .otherwise(F.lit("SP_INTERIOR")))
+            .otherwise(by_geo))
+
+
+def commercial_region_audit(city: DataFrame) -> DataFrame:
+    """Cities whose stored commercial region differs from the rule (null counts as different)."""
+    derived = commercial_region(F.col("state"), F.col("name"), F.col("geo_region"))
+    return (city.select("city_id", "name", "state", "geo_region",
+                        F.col("commercial_region").alias("stored_region"),
+                        derived.alias("derived_region"))
+            .filter(~F.col("stored_region").eqNullSafe(F.col("derived_region"))))

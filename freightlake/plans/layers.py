@@ -65,9 +65,7 @@ def mirror_sources(spark: SparkSession, source_dir: str, lake_dir: str | None =
 
     def mirror_one(name: str) -> tuple[str, int, int]:
         obs = Observation(f"mirror_{name}_{run_id}")
-        src = read_table(spark, source_dir, name).withColumns({
-            "_extracted_at": F.to_utc_timestamp(F.lit(instant), "UTC"),
-            "_origin": F.lit(name)})
+        src = L.stamp_lineage(read_table(spark, source_dir, name), name, instant)
         path = L.run_path(root, RAW, run_id, name)
         lake_rows = L.write_table(src.observe(obs, F.count(F.lit(1)).alias("rows")), path)
         return name, int(obs.get["rows"]), lake_rows

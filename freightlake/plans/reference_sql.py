@@ -3,8 +3,8 @@
 Each report with a fully specified result has a ``<name>.sql`` file in ``sql/``, written
 independently of the DataFrame code, that states the same result in standard SQL
 (DuckDB dialect) over views named after the source tables. Tests compare the two.
-Shared common table expressions live in files starting with ``_`` and are included
-with ``{{_name}}``.
+Shared common table expressions live in files starting with ``_``; any file can be
+included in another with ``{{name}}``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from functools import lru_cache
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-_INCLUDE = re.compile(r"\{\{(_[a-z_]+)\}\}")
+_INCLUDE = re.compile(r"\{\{([a-z_]+)\}\}")
 
 
 @lru_cache(maxsize=None)

@@ -433,3 +433,21 @@ def findings_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """The data-quality findings with their measure on the data and the action taken."""
     s = _src(spark, source_dir)
     return Q.findings_catalog(s.all())
+
+
+# ------------------------------------------------------------------ further reports
+
+def empty_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each source table, its rows and whether it is empty."""
+    return Q.empty_tables(_src(spark, source_dir).all())
+
+
+def commercial_region_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cities whose stored commercial region disagrees with the region rule."""
+    return R.commercial_region_audit(_src(spark, source_dir).city)
+
+
+def otif_by_carrier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time rate per manifest carrier and promise year."""
+    st = _star(spark, source_dir)
+    return K.otif_by_carrier(st.fact_tracking, st.dim_carrier, st.dim_date)

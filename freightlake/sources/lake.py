@@ -102,3 +102,27 @@ def append_manifest(spark: SparkSession, root: str, stage: str, record: dict) ->
 def read_manifests(spark: SparkSession, root: str, stage: str) -> DataFrame:
     return spark.read.schema("stage string, record string").json(
         f"{root.rstrip('/')}/manifests/{stage}")
+
+
+def stamp_lineage(df: DataFrame, origin: str, instant: datetime) -> DataFrame:
+    """Add the run's extraction instant (UTC) and the origin table to every row."""
+    return df.withColumns({
+        "_extracted_at": F.to_utc_timestamp(F.lit(instant.replace(tzinfo=None)), "UTC"),
+        "_origin": F.lit(origin)})
+
+
+def register_lake(spark: SparkSession, root: str, layers: tuple[str, ...] = ("raw", "clean", "gold")
+                  ) -> list[str]:
+    """One temporary view ``<layer>_<table>`` per table of each layer's current run;
+    returns the view names. Partitioned facts are read with their year column."""
+    names = []
+    for layer in layers:
+        cur = current_run(spark, root, layer)
+        if cur is None:
+            continue
+        run_id, tables = cur
+        for table in tables:
+            view = f"{layer}_{table}"
+            read_run(spark, root, layer, run_id, table).createOrReplaceTempView(view)
+            names.append(view)
+    return sorted(names)

@@ -16,6 +16,16 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
+def discover_tables(spark: SparkSession, source_dir: str) -> list[str]:
+    """Names of the tables stored in a folder (``<name>.parquet`` files or folders),
+    sorted; a table added to the folder is picked up without configuration."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(source_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [st.getPath().getName() for st in fs.listStatus(path)]
+    return sorted(n[: -len(".parquet")] for n in names if n.endswith(".parquet"))
+
+
 class Sources:
     """Lazy accessor for the source tables of one folder: ``Sources(spark, d).order_head``."""
 

@@ -81,3 +81,13 @@ def test_publish_resumes_unfinished_years(spark, sf0001, scratch):
 def test_refresh_reports_each_stage(spark, sf0001, scratch):
     stages = [r["stage"] for r in Y.refresh_all(spark, sf0001, [2024], scratch).collect()]
     assert stages[:4] == ["mirror", "conform", "build", "validate_sources"]
+
+
+def test_discover_and_register(spark, sf0001, scratch):
+    from freightlake.sources.tables import discover_tables
+    from freightlake.sources.schemas import SOURCE_TABLES
+    assert set(SOURCE_TABLES) <= set(discover_tables(spark, sf0001))
+    Y.mirror_sources(spark, sf0001, scratch)
+    views = L.register_lake(spark, scratch)
+    assert "raw_order_head" in views
+    assert spark.table("raw_order_head").count() == read_table(spark, sf0001, "order_head").count()
