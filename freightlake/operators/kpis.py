@@ -289,3 +289,28 @@ def otif_by_carrier(fact_tracking: DataFrame, dim_carrier: DataFrame,
             .select("carrier_id", "carrier_name", F.col("pyear").alias("year"),
                     "delivered_orders", "on_time_orders",
                     ratio("on_time_orders", "delivered_orders").alias("otif")))
+
+
+def late_orders_by_reason(fact_tracking: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Late delivered orders per promise year and delay reason (a missing reason is its
+    own group), with each reason's share of the year's late orders."""
+    rows = with_promise_year(fact_tracking.filter(F.col("days_late") > 0), dim_date)
+    per_order = rows.groupBy("pyear", "order_id").agg(F.max("delay_reason").alias("delay_reason"))
+    per = per_order.groupBy("pyear", "delay_reason").agg(F.count(F.lit(1)).alias("late_orders"))
+    # One row per year and reason: a small set for the per-year total.
+    total = F.sum("late_orders").over(Window.partitionBy("pyear"))
+    return per.select(F.col("pyear").alias("year"), "delay_reason", "late_orders",
+                      ratio("late_orders", total).alias("share"))
+
+
+def return_rate(freight_invoice: DataFrame) -> DataFrame:
+    """Per customer and billing year: orders invoiced for freight, orders invoiced for a
+    return, and the share returned."""
+    per_order = (freight_invoice.filter(F.col("order_id").isNotNull())
+                 .groupBy("customer_id", F.year("billing_month").alias("year"), "order_id")
+                 .agg(F.bool_or(~F.col("return_flag")).alias("shipped"),
+                      F.bool_or("return_flag").alias("returned")))
+    return per_order.groupBy("customer_id", F.col("year").cast("int").alias("year")).agg(
+        F.count_if("shipped").alias("shipped_orders"),
+        F.count_if("returned").alias("returned_orders")).withColumn(
+        "return_rate", ratio("returned_orders", "shipped_orders"))

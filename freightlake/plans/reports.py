@@ -453,6 +453,17 @@ def otif_by_carrier(spark: SparkSession, source_dir: str) -> DataFrame:
     return K.otif_by_carrier(st.fact_tracking, st.dim_carrier, st.dim_date)
 
 
+def late_orders_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late orders per promise year and delay reason, with each reason's share."""
+    st = _star(spark, source_dir)
+    return K.late_orders_by_reason(st.fact_tracking, st.dim_date)
+
+
+def return_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders shipped and returned per customer and billing year."""
+    return K.return_rate(_src(spark, source_dir).freight_invoice)
+
+
 # ------------------------------------------------------------------ storage billing
 
 def _storage_invoices(spark: SparkSession, source_dir: str):
