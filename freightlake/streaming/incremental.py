@@ -17,7 +17,7 @@ from freightlake.sources.schemas import SCHEMAS
 MIRROR_SCHEMA = T.StructType(SCHEMAS["order_phase"].fields
                              + [T.StructField("batch_day", T.DateType(), True)])
 
-_MERGE_LOG = "batch_id string, version string, rows bigint, merged_at timestamp"
+_MERGE_LOG = "batch_id string, bucket int, folder string, rows bigint, merged_at timestamp"
 _PROGRESS = "day date, run_id string, rows bigint, loaded_at timestamp"
 
 
@@ -28,17 +28,20 @@ def _utc_now() -> datetime:
 class DeliveryCurrent:
     """The current delivery table: one row per order, its latest version.
 
-    Each merge writes a new version of the table and appends (batch id, version) to the
-    merge log; the latest logged version is current. A merge keeps, per order, the row
-    with the greatest ``updated_at`` across the stored table and the batch, so an older
-    version never replaces a newer one, batch order and size do not matter, and merging
-    a batch again changes nothing.
+    The table is split into ``buckets`` by a hash of ``order_id``. A merge rewrites only
+    the buckets its batch touches: per order it keeps the row with the greatest
+    ``updated_at`` across the stored rows and the batch, writes those buckets to a new
+    folder and appends (batch, bucket, folder) rows to the merge log, which makes them
+    current in one step. An older version never replaces a newer one, batch order and
+    size do not matter, a batch already in the log is skipped, and a small batch costs
+    in proportion to the buckets it touches, not to the whole table.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = SCHEMAS["delivery"]
+        self.buckets = buckets
 
     @property
     def _log(self) -> str:
@@ -48,28 +51,48 @@ class DeliveryCurrent:
         if not L.path_exists(self.spark, self._log):
             return []
         return sorted(self.spark.read.schema(_MERGE_LOG).json(self._log).collect(),
-                      key=lambda r: (r["merged_at"], r["version"]))
+                      key=lambda r: (r["merged_at"], r["folder"]))
 
     def merged_batches(self) -> set[str]:
         return {e["batch_id"] for e in self._entries()}
 
-    def current(self) -> DataFrame:
-        entries = self._entries()
-        if not entries:
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("order_id"), F.lit(self.buckets)).cast("int")
+
+    def _latest(self, buckets: set[int] | None = None) -> dict[int, str]:
+        latest: dict[int, str] = {}
+        for e in self._entries():
+            if buckets is None or e["bucket"] in buckets:
+                latest[e["bucket"]] = f"{e['folder']}/bucket={e['bucket']}"
+        return latest
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(
-            f"{self.root}/versions/{entries[-1]['version']}")
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def current(self) -> DataFrame:
+        return self._read(sorted(self._latest().values()))
 
     def merge(self, batch: DataFrame, batch_id: str) -> int:
-        """Merge one batch; a batch already in the log is skipped (resume and replay)."""
+        """Merge one batch; returns the rows of the rewritten buckets, or -1 when the
+        batch was merged before (resume and replay)."""
         if batch_id in self.merged_batches():
             return -1
         cols = [f.name for f in self.schema.fields]
-        merged = current_deliveries(self.current().select(*cols).unionByName(batch.select(*cols)))
-        version = L.new_run_id()
-        rows = L.write_table(merged, f"{self.root}/versions/{version}")
-        (self.spark.createDataFrame([(batch_id, version, rows, _utc_now())], _MERGE_LOG)
-         .coalesce(1).write.mode("append").json(self._log))
+        incoming = batch.select(*cols).withColumn("bucket", self._bucket())
+        touched = {r[0] for r in incoming.select("bucket").distinct().collect()}
+        if not touched:
+            return 0
+        stored = self._read(sorted(self._latest(touched).values()))
+        merged = current_deliveries(stored.unionByName(incoming.drop("bucket")))
+        folder = f"{self.root}/versions/{L.new_run_id()}"
+        (merged.withColumn("bucket", self._bucket()).write.mode("errorifexists")
+         .option("compression", "zstd").partitionBy("bucket").parquet(folder))
+        rows = self.spark.read.schema(self.schema).parquet(folder).count()
+        now = _utc_now()
+        (self.spark.createDataFrame([(batch_id, b, folder, rows, now) for b in sorted(touched)],
+                                    _MERGE_LOG).coalesce(1).write.mode("append").json(self._log))
         return rows
 
 

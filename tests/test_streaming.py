@@ -72,3 +72,15 @@ def test_event_mirror_resumes_without_duplicates(spark, odd, scratch):
     _, a = spark_rows(table.drop("batch_day"))
     _, e = spark_rows(events.dropDuplicates(["event_id"]))
     assert_same(a, e)
+
+
+def test_small_batch_rewrites_only_touched_buckets(spark, odd, scratch):
+    feed = read_table(spark, odd, "delivery")
+    table = DeliveryCurrent(spark, f"{scratch}/current", buckets=16)
+    table.merge(feed, "all")
+    one = feed.filter(F.col("order_id") == feed.select(F.min("order_id")).first()[0])
+    before = table.current().count()
+    table.merge(one, "one")
+    entries = [e for e in table._entries() if e["batch_id"] == "one"]
+    assert len(entries) == 1
+    assert table.current().count() == before
