@@ -60,3 +60,16 @@ OPERATION_TYPES: list[tuple[int, str]] = [
 
 # Cost categories charged against transport revenue.
 TRANSPORT_COST_CATEGORIES = ("FREIGHT_COST", "RETURN_REDELIVERY")
+
+# Service modes of an order and what each means.
+SERVICE_MODES: list[tuple[str, str]] = [
+    ("PICKUP", "collected by the customer at the warehouse"),
+    ("ROAD_LTL", "road, shared load"),
+    ("ROAD_FTL", "road, full truckload"),
+    ("AIR", "air freight"),
+    ("DEDICATED", "dedicated vehicle"),
+    ("REDISPATCH", "handed over to a partner carrier"),
+    ("LOCAL", "local delivery"),
+    ("BASE_TRANSFER", "transfer to a partner base"),
+    ("RETURN", "return to origin"),
+]

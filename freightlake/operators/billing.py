@@ -120,3 +120,14 @@ def source_storage_margin(invoices: DataFrame, stock_snapshot: DataFrame,
     return side_by_side(billed, cost).select(
         "billed", "storage_cost",
         F.when(F.col("billed") > 0, (b - b * float(tax_rate) - c) / b).alias("ratio"))
+
+
+def storage_billing_leakage(billing_fact: DataFrame) -> DataFrame:
+    """Per customer and year: billed storage, the amount the tariff implies, and the gap,
+    over months that had a tariff."""
+    rows = billing_fact.filter(F.col("computed").isNotNull())
+    return rows.groupBy("customer_id", "year").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.sum("billed").cast("decimal(24,2)").alias("billed"),
+        F.sum("computed").cast("decimal(30,4)").alias("computed"),
+        F.sum("difference").cast("decimal(30,4)").alias("difference"))

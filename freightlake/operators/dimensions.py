@@ -119,6 +119,17 @@ def dim_delay_reason(delivery: DataFrame, prior: DataFrame | None = None) -> Dat
     return _numbered(delivery, "delay_reason", "reason_key", prior)
 
 
+def dim_service_mode(spark: SparkSession, order_head: DataFrame,
+                     prior: DataFrame | None = None) -> DataFrame:
+    """Service modes seen on orders, numbered alphabetically, with their description
+    (null for a code outside the catalogue)."""
+    from freightlake.constants import SERVICE_MODES
+    described = spark.createDataFrame(SERVICE_MODES, "mode string, description string")
+    return (_numbered(order_head, "mode", "mode_key", prior)
+            .join(F.broadcast(described), "mode", "left")
+            .select("mode_key", "mode", "description"))
+
+
 def dim_phase(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
         PHASES, "phase string, rank int, name string, optional boolean")

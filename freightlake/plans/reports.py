@@ -185,6 +185,10 @@ def dim_delay_reason(spark: SparkSession, source_dir: str) -> DataFrame:
     return _star(spark, source_dir).dim_delay_reason
 
 
+def dim_service_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _star(spark, source_dir).dim_service_mode
+
+
 def dim_phase(spark: SparkSession, source_dir: str) -> DataFrame:
     return _star(spark, source_dir).dim_phase
 
@@ -489,3 +493,9 @@ def source_storage_margin(spark: SparkSession, source_dir: str) -> DataFrame:
     """Storage margin ratio of the priced invoices against the snapshot volume cost."""
     B, s, _, invoices = _storage_invoices(spark, source_dir)
     return B.source_storage_margin(invoices, s.stock_snapshot)
+
+
+def storage_billing_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billed storage against the tariff-implied amount per customer and year."""
+    B, _, tariffs, invoices = _storage_invoices(spark, source_dir)
+    return B.storage_billing_leakage(B.fact_storage_billing(invoices, tariffs))

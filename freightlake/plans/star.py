@@ -129,6 +129,10 @@ class Star:
     def dim_delay_reason(self) -> DataFrame:
         return D.dim_delay_reason(self.c.delivery)
 
+    @cached_property
+    def dim_service_mode(self) -> DataFrame:
+        return D.dim_service_mode(self.spark, self.c["order_head"])
+
     @cached_property
     def dim_phase(self) -> DataFrame:
         return D.dim_phase(self.spark)
@@ -185,6 +189,6 @@ class Star:
 
 
 DIMENSIONS = ("dim_date", "dim_customer", "dim_item", "dim_geography", "dim_carrier",
-              "dim_vehicle", "dim_delay_reason", "dim_phase", "dim_weight_band",
+              "dim_vehicle", "dim_delay_reason", "dim_service_mode", "dim_phase", "dim_weight_band",
               "dim_freight_target", "dim_operation_type")
 FACTS = ("fact_tracking", "fact_stock_snapshot", "fact_outbound", "fact_freight", "fact_margin")

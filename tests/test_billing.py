@@ -38,3 +38,11 @@ def test_billing_fact_differs_only_by_rounding_before_aging(spark, sf001):
     after = fact.filter(F.col("aging_policy")).agg(F.min("difference")).first()[0]
     assert after is not None and after >= Decimal("-0.005")
     assert fact.count() == reports.bill_storage(spark, sf001).count()
+
+
+def test_leakage_sums_the_billing_fact(spark, sf001):
+    fact = reports.fact_storage_billing(spark, sf001)
+    leak = reports.storage_billing_leakage(spark, sf001)
+    total = fact.agg(F.sum("difference")).first()[0]
+    assert leak.agg(F.sum("difference")).first()[0] == total
+    assert leak.agg(F.sum("months")).first()[0] == fact.count()

@@ -119,3 +119,25 @@ def test_unreconciled_ledger_flags_every_move_of_a_divergent_item(spark):
     # item 100: ledger 7 vs snapshot 8 (two warehouses); item 200 equal; item 300 absent
     # from the latest snapshot, so never flagged.
     assert flags == {1: True, 2: True, 3: False, 4: False}
+
+
+def test_expiry_quarantine_flag_is_three_valued(spark):
+    lots = spark.createDataFrame([("L1", date(2039, 12, 31)), ("L2", date(2040, 1, 1)),
+                                  ("L3", date(2055, 1, 1)), ("L4", None)],
+                                 "lot_code string, expiry_date date")
+    out = {r["lot_code"]: r for r in C.quarantine_expiry_date(lots).collect()}
+    assert out["L1"]["expiry_date"] == date(2039, 12, 31) and out["L1"]["invalid_expiry_date"] is False
+    assert out["L2"]["expiry_date"] == date(2040, 1, 1) and out["L2"]["invalid_expiry_date"] is False
+    assert out["L3"]["expiry_date"] is None and out["L3"]["invalid_expiry_date"] is True
+    assert out["L3"]["expiry_date_original"] == date(2055, 1, 1)
+    assert out["L4"]["invalid_expiry_date"] is None
+
+
+def test_latest_parameter_ignores_the_fact_date(spark):
+    from freightlake.operators.facts import latest_parameter
+    params = spark.createDataFrame(
+        [("tax", Decimal("0.0600"), date(2020, 1, 1)), ("tax", Decimal("0.0673"), date(2024, 8, 1)),
+         ("cost", Decimal("25.0000"), date(2020, 1, 1))],
+        "key string, value decimal(10,4), effective_from date")
+    assert latest_parameter(params, "tax").first()["value"] == Decimal("0.0673")
+    assert latest_parameter(params, "missing").first()["value"] is None
