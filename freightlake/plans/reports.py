@@ -45,8 +45,8 @@ def missing_value_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def domain_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Values outside their domain: tax ids and postcodes of the wrong shape, contractual on-
-    time targets outside [0, 1], non-positive item measures.
+    """Values outside their domain: tax ids and postcodes of the wrong shape, contractual on-time
+    targets outside [0, 1], non-positive item measures.
     """
     s = _src(spark, source_dir)
     return Q.domain_violations(s.party, s.sku, s.order_head)
