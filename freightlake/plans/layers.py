@@ -107,7 +107,7 @@ def raw_layer(spark: SparkSession, source_dir: str, lake_dir: str | None = None
 
 def conform_silver(spark: SparkSession, source_dir: str, lake_dir: str | None = None,
                    expected: dict[str, int] | None = None,
-                   settings: Settings = DEFAULT, parallelism: int = 4) -> DataFrame:
+                   settings: Settings = DEFAULT, parallelism: int = 8) -> DataFrame:
     """Build the cleaned layer from the current raw run and audit every rule.
 
     Tables are written to a new, unpublished run; each rule's measure is taken from the
@@ -120,23 +120,29 @@ def conform_silver(spark: SparkSession, source_dir: str, lake_dir: str | None =
     dead = C.dead_columns(raw["sku"])
     cleaned = C.conform_tables(raw, settings, dead)
 
-    def write_one(name: str) -> tuple[str, int, int]:
-        written = L.write_table(cleaned[name], L.run_path(root, CLEAN, run_id, name))
-        return name, raw[name].count(), written
+    # Row-level rule measures are observed on the writes; the distinct-item measure of
+    # the ledger rule needs its own aggregate over the written table.
+    observed_measures = {
+        table: (rule, measure(None)) for rule, (table, measure) in C.RULE_MEASURES.items()
+        if rule != "flag_unreconciled_ledger"}
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        sizes = list(pool.map(write_one, cleaned))
-    counts = {n: w for n, _, w in sizes}
-    lost = {n: (r, w) for n, r, w in sizes}
-    written = {n: L.read_run(spark, root, CLEAN, run_id, n) for n in cleaned}
-
-    def measure_one(item):
-        rule, (table, measure) = item
-        value = written[table].agg(measure(written[table]).alias("m")).first()["m"]
-        return rule, table, int(value)
+    def write_one(name: str) -> tuple[str, int, dict]:
+        extra = {"m": observed_measures[name][1]} if name in observed_measures else None
+        got = L.write_observed(cleaned[name], L.run_path(root, CLEAN, run_id, name), extra)
+        return name, raw[name].count(), got
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        measures = list(pool.map(measure_one, C.RULE_MEASURES.items()))
+        sizes = list(pool.map(write_one, cleaned))
+    counts = {n: int(g["rows"]) for n, _, g in sizes}
+    lost = {n: (r, int(g["rows"])) for n, r, g in sizes}
+    measures = [(observed_measures[n][0], n, int(g["m"])) for n, _, g in sizes
+                if n in observed_measures]
+    moves = L.read_run(spark, root, CLEAN, run_id, "stock_move")
+    ledger_rule = C.RULE_MEASURES["flag_unreconciled_ledger"]
+    measures.append(("flag_unreconciled_ledger", "stock_move",
+                     int(moves.agg(ledger_rule[1](moves).alias("m")).first()["m"])))
+    order = list(C.RULE_MEASURES)
+    measures.sort(key=lambda m: order.index(m[0]))
     measures.append(("drop_dead_columns", "sku", len(dead)))
     expected = expected or {}
     rows = [(r, t, m, expected.get(r), expected.get(r) is None or expected.get(r) == m)
@@ -168,7 +174,7 @@ def clean_layer(spark: SparkSession, source_dir: str, lake_dir: str | None = Non
 # ------------------------------------------------------------------ star schema
 
 def build_gold(spark: SparkSession, source_dir: str, lake_dir: str | None = None,
-               settings: Settings = DEFAULT, parallelism: int = 4) -> DataFrame:
+               settings: Settings = DEFAULT, parallelism: int = 8) -> DataFrame:
     """Write every dimension and fact of the star schema as a new gold run.
 
     Dimensions are written first and the facts use the written vehicle dimension; the
@@ -182,12 +188,13 @@ def build_gold(spark: SparkSession, source_dir: str, lake_dir: str | None = None
     star = Star(spark, clean_layer(spark, source_dir, lake_dir, settings))
     run_id, started = L.new_run_id(), time.time()
     def write_dim(name: str) -> tuple:
-        n = L.write_table(getattr(star, name), L.run_path(root, GOLD, run_id, name))
-        return name, "dimension", n, None
+        got = L.write_observed(getattr(star, name), L.run_path(root, GOLD, run_id, name))
+        return name, "dimension", int(got["rows"]), None
 
     def write_fact(name: str) -> tuple:
-        rows, parts = L.write_fact(getattr(star, name), L.run_path(root, GOLD, run_id, name))
-        return name, "fact", rows, parts
+        got = L.write_observed(getattr(star, name), L.run_path(root, GOLD, run_id, name),
+                               partition_col="year")
+        return name, "fact", int(got["rows"]), int(got["partitions"])
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         out = list(pool.map(write_dim, DIMENSIONS))

@@ -126,3 +126,36 @@ def register_lake(spark: SparkSession, root: str, layers: tuple[str, ...] = ("ra
             read_run(spark, root, layer, run_id, table).createOrReplaceTempView(view)
             names.append(view)
     return sorted(names)
+
+
+def write_observed(df: DataFrame, path: str, metrics: dict | None = None,
+                   partition_col: str | None = None) -> dict:
+    """Write a table into a new folder and return metrics observed on the write itself.
+
+    ``rows`` is always observed; ``metrics`` adds named aggregate columns (row-level
+    aggregates only, such as ``count_if``). The metrics come from the same job that
+    writes the files, so no second pass over the data is needed. With
+    ``partition_col`` the table is partitioned (rebalanced first, as in
+    :func:`write_fact`) and ``partitions`` is counted from the folder listing.
+    """
+    from pyspark.sql import Observation
+
+    obs = Observation(f"write-{uuid.uuid4().hex}")
+    wanted = {"rows": F.count(F.lit(1)), **(metrics or {})}
+    observed = df.observe(obs, *[c.alias(k) for k, c in wanted.items()])
+    if partition_col:
+        observed = observed.hint("rebalance", partition_col)
+    writer = observed.write.mode("errorifexists").option("compression", "zstd")
+    if partition_col:
+        writer = writer.partitionBy(partition_col)
+    writer.parquet(path)
+    result = dict(obs.get)
+    if partition_col:
+        spark = df.sparkSession
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        result["partitions"] = sum(1 for st in fs.listStatus(p)
+                                   if st.isDirectory() and st.getPath().getName()
+                                   .startswith(f"{partition_col}="))
+    return result
