@@ -363,21 +363,21 @@ def refresh_all(spark: SparkSession, source_dir: str, years: list[int] | None =
     """
     report: list[tuple] = []
 
-    def stage(name, fn, judge):
+    def stage(name, fn, assess):
         t = time.time()
         try:
             res = fn()
-            ok, detail = judge(res)
+            ok, detail = assess(res)
         except StageFailed as e:
             ok, detail = False, str(e)
         report.append((name, ok, round(time.time() - t, 3), detail))
         return ok
 
     def all_passed(col):
-        def judge(df):
+        def assess(df):
             bad = df.filter(~F.col(col)).collect()
             return not bad, f"{len(bad)} failed" if bad else "ok"
-        return judge
+        return assess
 
     steps = [
         ("mirror", lambda: mirror_sources(spark, source_dir, lake_dir), all_passed("matched")),
@@ -389,8 +389,8 @@ def refresh_all(spark: SparkSession, source_dir: str, years: list[int] | None =
         ("publish", lambda: publish_warehouse(spark, source_dir, years, lake_dir, target_dir),
          all_passed("matched")),
     ]
-    for name, fn, judge in steps:
-        if not stage(name, fn, judge):
+    for name, fn, assess in steps:
+        if not stage(name, fn, assess):
             break
     return spark.createDataFrame(report, "stage string, passed boolean, seconds double, "
                                          "detail string")
