@@ -314,3 +314,25 @@ def return_rate(freight_invoice: DataFrame) -> DataFrame:
         F.count_if("shipped").alias("shipped_orders"),
         F.count_if("returned").alias("returned_orders")).withColumn(
         "return_rate", ratio("returned_orders", "shipped_orders"))
+
+
+def phase_duration_vs_sla(intervals: DataFrame, orders_flagged: DataFrame, sla: DataFrame,
+                          start: date = DEFAULT.window_start, end: date = DEFAULT.window_end,
+                          day_start: float = 8.0, day_end: float = 18.0) -> DataFrame:
+    """Working hours per phase against each phase's target and limit.
+
+    ``sla`` holds (phase, target_hours, limit_hours), one row per catalogue phase, and is
+    broadcast. Events are closed intervals dated in the window, of orders whose timeline
+    is not broken. Per phase: events, mean working hours, and the shares within target
+    and within limit.
+    """
+    from freightlake.functions.columns import working_hours
+    events = phase_hours(intervals, orders_flagged, start, end).withColumn(
+        "working_hours", working_hours("entered_at", "derived_exit", day_start, day_end))
+    rows = events.join(F.broadcast(sla), "phase", "inner")
+    return rows.groupBy("phase", "target_hours", "limit_hours").agg(
+        F.count(F.lit(1)).alias("events"), F.avg("working_hours").alias("mean_working_hours"),
+        (F.avg((F.col("working_hours") <= F.col("target_hours")).cast("double")) * 100)
+        .alias("within_target_pct"),
+        (F.avg((F.col("working_hours") <= F.col("limit_hours")).cast("double")) * 100)
+        .alias("within_limit_pct"))
