@@ -45,12 +45,13 @@ class DeliveryCurrent:
 
     @property
     def _log(self) -> str:
-        return f"{self.root}/merge_log"
+        return f"{self.root}/bucket_log"
 
     def _entries(self) -> list:
         if not L.path_exists(self.spark, self._log):
             return []
-        return sorted(self.spark.read.schema(_MERGE_LOG).json(self._log).collect(),
+        rows = self.spark.read.schema(_MERGE_LOG).json(self._log).collect()
+        return sorted((r for r in rows if r["bucket"] is not None and r["folder"] is not None),
                       key=lambda r: (r["merged_at"], r["folder"]))
 
     def merged_batches(self) -> set[str]:
@@ -86,7 +87,7 @@ class DeliveryCurrent:
             return 0
         stored = self._read(sorted(self._latest(touched).values()))
         merged = current_deliveries(stored.unionByName(incoming.drop("bucket")))
-        folder = f"{self.root}/versions/{L.new_run_id()}"
+        folder = f"{self.root}/bucket_versions/{L.new_run_id()}"
         (merged.withColumn("bucket", self._bucket()).write.mode("errorifexists")
          .option("compression", "zstd").partitionBy("bucket").parquet(folder))
         rows = self.spark.read.schema(self.schema).parquet(folder).count()
