@@ -345,3 +345,17 @@ def findings_catalog(t: Mapping[str, DataFrame], settings=DEFAULT) -> DataFrame:
                      F.col(f"`{code}`").cast("bigint").alias("measure"), F.lit(action).alias("action"))
             for code, text, action in FINDINGS]
     return measures.select(F.inline(F.array(*rows)))
+
+
+def phase_backlog(order_head: DataFrame, order_phase: DataFrame) -> DataFrame:
+    """Orders per current phase, the current phase being the highest-ranked phase in the
+    order's history, with how many of those orders carry a different phase on their
+    header (the header is saved separately and can lag the history)."""
+    from freightlake.operators.phases import current_phase_by_history
+    current = current_phase_by_history(order_phase).select("order_id", "current_phase")
+    heads = order_head.select("order_id", F.col("phase").alias("header_phase"))
+    rows = current.join(heads, "order_id", "left")
+    return rows.groupBy(F.col("current_phase").alias("phase")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        count_if(~F.col("header_phase").eqNullSafe(F.col("current_phase")))
+        .alias("header_disagrees"))

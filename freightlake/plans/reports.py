@@ -552,6 +552,12 @@ def otif_by_carrier(spark: SparkSession, source_dir: str) -> DataFrame:
     return K.otif_by_carrier(st.fact_tracking, st.dim_carrier, st.dim_date)
 
 
+def phase_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per current phase of their history, and how many headers disagree."""
+    s = _src(spark, source_dir)
+    return Q.phase_backlog(s.order_head, s.order_phase)
+
+
 def late_orders_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
     """Late orders per promise year and delay reason, with each reason's share."""
     st = _star(spark, source_dir)
