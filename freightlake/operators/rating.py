@@ -92,27 +92,33 @@ def operation_costs(rated: DataFrame, order_head: DataFrame, delivery: DataFrame
     return both.withColumn("billing_month", F.trunc("posted_on", "month"))
 
 
-def consolidate_manifests(order_head: DataFrame, capacity: int = 22) -> DataFrame:
+def consolidate_manifests(order_head: DataFrame, capacity: int = 22,
+                          ranges: int | None = None) -> DataFrame:
     """Pack delivered vehicle orders into manifests of ``capacity``, in request order,
     restarting each month.
 
-    Positions are computed per request day (a window over one day's orders) and offset
-    by the orders of the month's earlier days, so no task has to sort a whole month.
-    The per-day counts are one row per calendar day.
+    The ordering key (request time, order id) is unique, so a range partitioning on it
+    splits the orders into balanced ranges however they cluster in time; each range is
+    numbered locally, and the counts of each range per month (a table of ranges × months)
+    give every range its offset within the month.
     """
+    spark = order_head.sparkSession
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cand = (order_head.filter(F.col("phase").isin(*DELIVERED_PHASES)
                               & F.coalesce(F.col("mode") != PICKUP_MODE, F.lit(True)))
             .select("order_id", "requested_at",
-                    F.date_format("requested_at", "yyyy-MM").alias("year_month"),
-                    F.to_date("requested_at").alias("_day")))
-    in_day = cand.withColumn("_pos_in_day", F.row_number().over(
-        Window.partitionBy("_day").orderBy("requested_at", "order_id")))
-    per_day = cand.groupBy("year_month", "_day").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_day.withColumn("_offset", F.coalesce(F.sum("_n").over(
-        Window.partitionBy("year_month").orderBy("_day")
-        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).select("_day", "_offset")
-    pos = F.col("_pos_in_day") + F.col("_offset")
-    return (in_day.join(F.broadcast(offsets), "_day", "inner")
+                    F.date_format("requested_at", "yyyy-MM").alias("year_month")))
+    ranged = (cand.repartitionByRange(n, "requested_at", "order_id")
+              .withColumn("_range", F.spark_partition_id()))
+    local = ranged.withColumn("_local", F.row_number().over(
+        Window.partitionBy("_range", "year_month").orderBy("requested_at", "order_id")))
+    counts = local.groupBy("year_month", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(
+        Window.partitionBy("year_month").orderBy("_range")
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).select(
+        "year_month", "_range", "_offset")
+    pos = F.col("_local") + F.col("_offset")
+    return (local.join(F.broadcast(offsets), ["year_month", "_range"], "inner")
             .select("order_id", "year_month", pos.cast("int").alias("position"),
                     (F.floor((pos - 1) / capacity) + 1).cast("int").alias("manifest_seq")))
 
