@@ -1,8 +1,9 @@
 """Order phase history: catalogue ordering, sequence violations and phase intervals.
 
 All operators share one window, partitioned by ``order_id`` and ordered by catalogue
-rank, entry time and event id. Whole repeated events are adjacent in that order, so
-they are removed inside the same window rather than by a separate shuffle.
+rank, entry time and event id. Repeated events are removed before the window by a
+deduplication on ``event_id`` that combines copies map-side, so even an event copied
+many times cannot make one order's window partition large.
 """
 
 from __future__ import annotations
@@ -24,10 +25,7 @@ def ranked_events(order_phase: DataFrame) -> DataFrame:
     Adds ``rank``, ``prev_entered_at``, ``next_entered_at``, ``is_last`` and
     ``violation`` (entry strictly earlier than the previous event's; ties pass).
     """
-    ev = (order_phase.withColumn("rank", phase_rank("phase"))
-          .withColumn("_prev_event", F.lag("event_id").over(_order()))
-          .filter(F.col("_prev_event").isNull() | (F.col("_prev_event") != F.col("event_id")))
-          .drop("_prev_event"))
+    ev = order_phase.dropDuplicates(["event_id"]).withColumn("rank", phase_rank("phase"))
     return (ev.withColumns({
         "prev_entered_at": F.lag("entered_at").over(_order()),
         "next_entered_at": F.lead("entered_at").over(_order()),
