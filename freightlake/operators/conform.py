@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlake.functions.columns import outside_window
@@ -100,14 +100,14 @@ def conform_tables(raw: Mapping[str, DataFrame], settings=DEFAULT,
     return out
 
 
-# Rule name -> (table, measure over the cleaned table).
-RULE_MEASURES: dict[str, tuple[str, Callable[[DataFrame], object]]] = {
-    "quarantine_delivery_date": ("delivery", lambda d: F.count_if("invalid_delivery_date")),
-    "quarantine_cost_period": ("cost_entry", lambda d: F.count_if("invalid_period")),
-    "flag_broken_timeline": ("order_head", lambda d: F.count_if("broken_timeline")),
+# Rule name -> (cleaned table, aggregate giving the rule's measure on that table).
+RULE_MEASURES: dict[str, tuple[str, Callable[[], Column]]] = {
+    "quarantine_delivery_date": ("delivery", lambda: F.count_if("invalid_delivery_date")),
+    "quarantine_cost_period": ("cost_entry", lambda: F.count_if("invalid_period")),
+    "flag_broken_timeline": ("order_head", lambda: F.count_if("broken_timeline")),
     "flag_unreconciled_ledger": ("stock_move",
-                                 lambda d: F.count_distinct(F.when(F.col("unreconciled"),
-                                                                   F.col("sku_id")))),
-    "flag_missing_price": ("sku", lambda d: F.count_if("missing_price")),
-    "flag_token_freight": ("freight_invoice", lambda d: F.count_if("token_freight")),
+                                 lambda: F.count_distinct(F.when(F.col("unreconciled"),
+                                                                 F.col("sku_id")))),
+    "flag_missing_price": ("sku", lambda: F.count_if("missing_price")),
+    "flag_token_freight": ("freight_invoice", lambda: F.count_if("token_freight")),
 }

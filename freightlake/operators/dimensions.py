@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from freightlake.constants import (
     DESTINATION_FACTORS,
+    OPERATION_TYPES,
     PHASES,
     REGION_TARGET_BASES,
+    SERVICE_MODES,
     WEIGHT_BANDS,
 )
 from freightlake.functions.columns import date_key
@@ -123,7 +125,6 @@ def dim_service_mode(spark: SparkSession, order_head: DataFrame,
                      prior: DataFrame | None = None) -> DataFrame:
     """Service modes seen on orders, numbered alphabetically, with their description
     (null for a code outside the catalogue)."""
-    from freightlake.constants import SERVICE_MODES
     described = spark.createDataFrame(SERVICE_MODES, "mode string, description string")
     return (_numbered(order_head, "mode", "mode_key", prior)
             .join(F.broadcast(described), "mode", "left")
@@ -155,7 +156,6 @@ def dim_freight_target(spark: SparkSession) -> DataFrame:
 
 
 def dim_operation_type(spark: SparkSession) -> DataFrame:
-    from freightlake.constants import OPERATION_TYPES
     return spark.createDataFrame(OPERATION_TYPES, "op_type int, description string")
 
 

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -169,16 +169,12 @@ def implausible_dates(delivery: DataFrame, start: date = DEFAULT.window_start,
     cur = current_deliveries(delivery).select(F.to_date("delivered_at").alias("delivery_date"))
     counted = cur.filter(F.col("delivery_date").isNotNull()).groupBy("delivery_date").agg(
         F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(_whole())
+    # One row per distinct date: a small, bounded set for the overall total.
+    total = F.sum("n").over(Window.partitionBy())
     return (counted.withColumn("pct", ratio(F.col("n") * 100, total))
             .filter(~F.col("delivery_date").between(F.lit(start), F.lit(end))))
 
 
-def _whole():
-    from pyspark.sql import Window
-    return Window.partitionBy()
-
-
 def violation_attribution(order_phase: DataFrame, delivery: DataFrame,
                           start: date = DEFAULT.window_start,
                           end: date = DEFAULT.window_end) -> DataFrame:

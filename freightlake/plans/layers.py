@@ -123,7 +123,7 @@ def conform_silver(spark: SparkSession, source_dir: str, lake_dir: str | None =
     # Row-level rule measures are observed on the writes; the distinct-item measure of
     # the ledger rule needs its own aggregate over the written table.
     observed_measures = {
-        table: (rule, measure(None)) for rule, (table, measure) in C.RULE_MEASURES.items()
+        table: (rule, measure()) for rule, (table, measure) in C.RULE_MEASURES.items()
         if rule != "flag_unreconciled_ledger"}
 
     def write_one(name: str) -> tuple[str, int, dict]:
@@ -140,7 +140,7 @@ def conform_silver(spark: SparkSession, source_dir: str, lake_dir: str | None =
     moves = L.read_run(spark, root, CLEAN, run_id, "stock_move")
     ledger_rule = C.RULE_MEASURES["flag_unreconciled_ledger"]
     measures.append(("flag_unreconciled_ledger", "stock_move",
-                     int(moves.agg(ledger_rule[1](moves).alias("m")).first()["m"])))
+                     int(moves.agg(ledger_rule[1]().alias("m")).first()["m"])))
     order = list(C.RULE_MEASURES)
     measures.sort(key=lambda m: order.index(m[0]))
     measures.append(("drop_dead_columns", "sku", len(dead)))
