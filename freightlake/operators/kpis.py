@@ -117,6 +117,10 @@ def transport_margin_by_year(freight_invoice: DataFrame, cost_entry: DataFrame,
                              tax_rate: Decimal = DEFAULT.revenue_tax_rate,
                              first_year: int = 2020, last_year: int = 2026) -> DataFrame:
     """Revenue (millions) and margin ratio per billing year from the raw layer."""
+    # Ranges on the raw month columns so the year filter reaches both Parquet scans.
+    first, last = date(first_year, 1, 1), date(last_year, 12, 31)
+    freight_invoice = freight_invoice.filter(F.col("billing_month").between(first, last))
+    cost_entry = cost_entry.filter(F.col("billing_month").between(first, last))
     inv = (freight_invoice.groupBy(F.year("billing_month").alias("year"))
            .agg(F.sum("gross_freight").alias("revenue"),
                 F.sum(F.col("gross_freight") - F.col("net_freight")).alias("icms")))

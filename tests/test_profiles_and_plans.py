@@ -109,3 +109,17 @@ def test_source_tables_are_all_declared(spark, sf0001):
         declared = read_table(spark, sf0001, t).schema
         inferred = spark.read.parquet(f"{sf0001}/{t}.parquet").schema
         assert [(f.name, f.dataType) for f in declared] == [(f.name, f.dataType) for f in inferred]
+
+
+@pytest.mark.parametrize("name,table,column", [
+    ("worst_customer_otif", "order_head", "requested_at"),
+    ("transport_margin_by_year", "freight_invoice", "billing_month"),
+    ("transport_margin_by_year", "cost_entry", "billing_month"),
+    ("current_stock_position", "stock_snapshot", "snapshot_date"),
+])
+def test_filters_reach_the_scan(spark, sf0001, name, table, column):
+    plan = getattr(reports, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.split("\n") if f"{table}.parquet" in line or
+             (f"{table}" in line and "FileScan" in line)]
+    assert any(f"GreaterThanOrEqual({column}" in line or f"EqualTo({column}" in line
+               for line in scans), scans
