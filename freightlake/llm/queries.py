@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlake.llm import bpe, mixing, secrets, simhash
+from freightlake.llm import bpe, minhash, mixing, secrets, simhash
 from freightlake.llm.neighbours import with_next_document
 
 
@@ -60,3 +60,8 @@ def edit_likeness(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_next_document(
         _documents(spark, sf_dir), compare,
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicates of each document by its runs of five words, and the one document kept of each component."""
+    return minhash.near_duplicates(_documents(spark, sf_dir))
