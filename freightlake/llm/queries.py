@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlake.llm import bpe, minhash, mixing, secrets, simhash
+from freightlake.llm import bpe, embeddings, minhash, mixing, secrets, simhash, substrings
 from freightlake.llm.neighbours import with_next_document
 
 
@@ -65,3 +65,13 @@ def edit_likeness(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicates of each document by its runs of five words, and the one document kept of each component."""
     return minhash.near_duplicates(_documents(spark, sf_dir))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words removed from each document because an earlier one has the passage too, and a digest of the rest."""
+    return substrings.remove_repeated_passages(_documents(spark, sf_dir)).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links of each vector to others of its label at a cosine of 0.98 or more, and the one vector kept of each component."""
+    return embeddings.link_embeddings(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
