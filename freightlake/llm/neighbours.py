@@ -19,6 +19,23 @@ from freightlake.llm.words import text_groups
 LOWEST = -(1 << 63)
 
 
+def range_bounds(places: DataFrame, ranges: int) -> np.ndarray:
+    """At most ``ranges - 1`` values that cut the column ``place`` into ranges of about as many rows."""
+    shares = [i / ranges for i in range(1, ranges)]
+    cuts = places.agg(F.percentile_approx("place", shares, 20 * ranges)).first()[0] if shares else None
+    return np.unique(np.array(cuts or [], dtype=np.int64))
+
+
+def range_of(bounds: np.ndarray) -> Callable:
+    """A function of a column that numbers the ranges between the bounds."""
+
+    @F.pandas_udf("int")
+    def number(place: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, place.to_numpy(), side="left").astype(np.int32))
+
+    return number
+
+
 def with_next_document(documents: DataFrame, work: Callable[[pa.Array, list[str], list[str]], pa.RecordBatch], schema: str) -> DataFrame:
     """Apply ``work`` to doc_ids, texts and the next documents' texts, some rows at a time.
 
@@ -28,14 +45,8 @@ def with_next_document(documents: DataFrame, work: Callable[[pa.Array, list[str]
     spark = documents.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LOWEST)).alias("place"))
-    cuts = rows.agg(F.percentile_approx("place", [i / ranges for i in range(1, ranges)] or [0.5], 20 * ranges)).first()[0]
-    bounds = np.unique(np.array(cuts or [], dtype=np.int64))
-
-    @F.pandas_udf("int")
-    def range_of(place: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(bounds, place.to_numpy(), side="left").astype(np.int32))
-
-    firsts = {r[0]: r[1] for r in rows.groupBy(range_of("place").alias("part")).agg(F.max("place")).collect()}  # a row for each range
+    bounds = range_bounds(rows, ranges)
+    firsts = {r[0]: r[1] for r in rows.groupBy(range_of(bounds)("place").alias("part")).agg(F.max("place")).collect()}  # a row for each range
     order = sorted(firsts, reverse=True)
     wanted_by = pd.DataFrame({"first": [firsts[p] for p in order], "part": [order[i - 1] for i in range(len(order))]})
 

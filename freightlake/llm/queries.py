@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlake.llm import bpe, embeddings, minhash, mixing, secrets, simhash, substrings
+from freightlake.llm import bpe, embeddings, minhash, mixing, scoring, secrets, simhash, substrings
 from freightlake.llm.neighbours import with_next_document
 
 
@@ -75,3 +75,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links of each vector to others of its label at a cosine of 0.98 or more, and the one vector kept of each component."""
     return embeddings.link_embeddings(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+
+
+def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability of each document under a byte model and a word model learned from nine tenths of the documents."""
+    return scoring.score_documents(_documents(spark, sf_dir))
