@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlake.llm import bpe, embeddings, minhash, mixing, scoring, secrets, simhash, substrings
+from freightlake.llm import bpe, embeddings, minhash, mixing, quality, scoring, secrets, simhash, substrings
 from freightlake.llm.neighbours import with_next_document
 
 
@@ -80,3 +80,8 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log10 probability of each document under a byte model and a word model learned from nine tenths of the documents."""
     return scoring.score_documents(_documents(spark, sf_dir))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Probability that each document is of good quality, learned from labelled documents outside the held-out fifth."""
+    return quality.classify(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet"))
