@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlake.llm import bpe, embeddings, minhash, mixing, quality, scoring, secrets, simhash, substrings
+from freightlake.llm import bpe, chat, embeddings, minhash, mixing, quality, scoring, secrets, simhash, substrings
 from freightlake.llm.neighbours import with_next_document
 
 
@@ -85,3 +85,8 @@ def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Probability that each document is of good quality, learned from labelled documents outside the held-out fifth."""
     return quality.classify(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+
+
+def formatted_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Conversations with their roles repaired at the least cost, rendered for training."""
+    return chat.format_conversations(spark.read.parquet(f"{sf_dir}/conversations.parquet"))
