@@ -8,7 +8,7 @@ the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -93,8 +93,8 @@ def worst_customer_otif(order_head: DataFrame, delivery: DataFrame, year: int =
                         min_orders: int = 100, start: date = DEFAULT.window_start,
                         end: date = DEFAULT.window_end) -> DataFrame:
     # A range on the raw timestamp (not year(...)) so the filter reaches the Parquet scan.
-    in_year = ((F.col("requested_at") >= F.lit(datetime(year, 1, 1)))
-               & (F.col("requested_at") < F.lit(datetime(year + 1, 1, 1))))
+    in_year = ((F.col("requested_at") >= F.lit(f"{year}-01-01").cast("timestamp_ntz"))
+               & (F.col("requested_at") < F.lit(f"{year + 1}-01-01").cast("timestamp_ntz")))
     e = eligible_otif_orders(order_head.filter(in_year), delivery, start, end)
     per = (e.groupBy("customer_id")
            .agg(F.count(F.lit(1)).alias("n"), F.count_if("on_time").alias("k"))

@@ -20,6 +20,9 @@ from freightlake.operators.dimensions import dim_vehicle, unit_m3, weight_band_k
 from freightlake.settings import DEFAULT
 
 
+MOST_VEHICLE_TYPES = 10_000
+
+
 def order_shipping_rollup(manifest_order: DataFrame) -> DataFrame:
     """Per order on a manifest: least carrier, least vehicle type (independent minima)
     and the number of distinct manifests that carried it."""
@@ -32,6 +35,8 @@ def order_shipping_rollup(manifest_order: DataFrame) -> DataFrame:
 def shipping_keys(manifest_order: DataFrame, vehicles: DataFrame | None = None) -> DataFrame:
     """Per order: carrier id and vehicle key of :func:`order_shipping_rollup`."""
     vehicles = dim_vehicle(manifest_order) if vehicles is None else vehicles
+    # A catalogue of a few types; only if it is one does it go to every task whole.
+    vehicles = F.broadcast(vehicles) if vehicles.limit(MOST_VEHICLE_TYPES + 1).count() <= MOST_VEHICLE_TYPES else vehicles
     return (order_shipping_rollup(manifest_order)
             .join(vehicles, "vehicle_type", "left")
             .select("order_id", "carrier_id", "vehicle_key"))

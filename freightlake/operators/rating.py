@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from freightlake.constants import DELIVERED_PHASES, PICKUP_MODE
 from freightlake.operators.deliveries import current_deliveries
+from freightlake.session import shared_dir
 from freightlake.settings import DEFAULT
 
 
@@ -37,7 +38,7 @@ def rate_freight(order_head: DataFrame, totals: DataFrame, city: DataFrame,
               .join(F.broadcast(states), "dest_city_id", "left"))
     kg = F.coalesce(F.col("weight_kg"), F.lit(0))
     m3 = F.coalesce(F.col("m3"), F.lit(0))
-    chargeable = F.round(F.greatest(kg.cast("decimal(38,12)"), (m3 * _dec(cubing)).cast("decimal(38,12)")), 3)
+    chargeable = F.round(F.greatest(kg.cast("decimal(38,12)"), (m3.cast("decimal(30,12)") * _dec(cubing)).cast("decimal(38,12)")), 3)
     rated = orders.withColumn("chargeable_kg", chargeable.cast("decimal(38,3)"))
     gross = F.when(F.col("mode") == PICKUP_MODE, _dec(pickup_charge)).otherwise(
         F.greatest(_dec(minimum).cast("decimal(38,6)"),
@@ -100,16 +101,18 @@ def consolidate_manifests(order_head: DataFrame, capacity: int = 22,
     The ordering key (request time, order id) is unique, so a range partitioning on it
     splits the orders into balanced ranges however they cluster in time; each range is
     numbered locally, and the counts of each range per month (a table of ranges × months)
-    give every range its offset within the month.
+    give every range its offset within the month. The ranged orders are saved once, since
+    ranges drawn anew for the counts could differ.
     """
     spark = order_head.sparkSession
+    shared_dir(spark)
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cand = (order_head.filter(F.col("phase").isin(*DELIVERED_PHASES)
                               & F.coalesce(F.col("mode") != PICKUP_MODE, F.lit(True)))
             .select("order_id", "requested_at",
                     F.date_format("requested_at", "yyyy-MM").alias("year_month")))
     ranged = (cand.repartitionByRange(n, "requested_at", "order_id")
-              .withColumn("_range", F.spark_partition_id()))
+              .withColumn("_range", F.spark_partition_id()).checkpoint())
     local = ranged.withColumn("_local", F.row_number().over(
         Window.partitionBy("_range", "year_month").orderBy("requested_at", "order_id")))
     counts = local.groupBy("year_month", "_range").agg(F.count(F.lit(1)).alias("_n"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from freightlake.operators import checks as V
 from freightlake.operators import conform as C
 from freightlake.operators import kpis as K
+from freightlake.operators.dimensions import dim_vehicle
 from freightlake.plans.reports import key_resolution_checks
 from freightlake.plans.star import DIMENSIONS, FACTS, Cleaned, Star
 from freightlake.session import shared_dir
@@ -90,7 +91,8 @@ def _layer(spark: SparkSession, root: str, layer: str) -> dict[str, DataFrame] |
     if cur is None:
         return None
     run_id, tables = cur
-    return {t: L.read_run(spark, root, layer, run_id, t) for t in tables}
+    schemas = L.published_schemas(spark, root, layer)
+    return {t: L.read_run(spark, root, layer, run_id, t, schemas.get(t)) for t in tables}
 
 
 def raw_layer(spark: SparkSession, source_dir: str, lake_dir: str | None = None
@@ -187,6 +189,10 @@ def build_gold(spark: SparkSession, source_dir: str, lake_dir: str | None = None
     root = lake_root(spark, source_dir, lake_dir)
     star = Star(spark, clean_layer(spark, source_dir, lake_dir, settings))
     run_id, started = L.new_run_id(), time.time()
+    earlier = _layer(spark, root, GOLD)
+    if earlier:  # fact years published before keep pointing at the same vehicle types
+        star.__dict__["dim_vehicle"] = dim_vehicle(star.c["manifest_order"], earlier["dim_vehicle"])
+
     def write_dim(name: str) -> tuple:
         got = L.write_observed(getattr(star, name), L.run_path(root, GOLD, run_id, name))
         return name, "dimension", int(got["rows"]), None
@@ -205,7 +211,8 @@ def build_gold(spark: SparkSession, source_dir: str, lake_dir: str | None = None
             out += list(pool.map(write_fact, FACTS))
     finally:
         shipping.unpersist()
-    L.publish(spark, root, GOLD, run_id, [r[0] for r in out])
+    L.publish(spark, root, GOLD, run_id, [r[0] for r in out],
+              {r[0]: getattr(star, r[0]).schema for r in out})
     L.append_manifest(spark, root, "gold", {
         "run_id": run_id, "seconds": round(time.time() - started, 3),
         "tables": {r[0]: {"rows": r[2], "partitions": r[3]} for r in out}})
@@ -237,20 +244,23 @@ def source_suite(spark: SparkSession, tables: dict[str, DataFrame],
 
 
 def validate_sources(spark: SparkSession, source_dir: str, lake_dir: str | None = None,
-                     bands: list[tuple] | None = None) -> DataFrame:
+                     bands: list[tuple] | None = None, strict: bool = False) -> DataFrame:
     """Source acceptance suite over the current raw run; the verdict goes to the
-    manifest. Returns one row per band with ``passed``."""
+    manifest. Returns one row per band with ``passed``; with ``strict`` a miss raises
+    :class:`StageFailed`, for schedulers."""
     root = lake_root(spark, source_dir, lake_dir)
     res = source_suite(spark, raw_layer(spark, source_dir, lake_dir), bands)
     rows = res.collect()
     L.append_manifest(spark, root, "validate_sources", {
         "at": _now(), "failed": [(r["check"], r["year"]) for r in rows if not r["passed"]],
         "passed": all(r["passed"] for r in rows)})
+    if strict and (missed := [(r["check"], r["year"]) for r in rows if not r["passed"]]):
+        raise StageFailed(f"validate_sources: {missed}")
     return spark.createDataFrame(rows, SUITE_SCHEMA)
 
 
 def gold_suite(spark: SparkSession, gold: dict[str, DataFrame], cleaned: Cleaned,
-               settings: Settings = DEFAULT) -> DataFrame:
+               settings: Settings = DEFAULT, otif_bands: list[tuple] | None = None) -> DataFrame:
     """Conservation, key resolution, indicator bands and partition checks of the star."""
 
     class _Written:
@@ -263,7 +273,7 @@ def gold_suite(spark: SparkSession, gold: dict[str, DataFrame], cleaned: Cleaned
                                  st.fact_margin, cleaned["order_line"], cleaned["order_head"],
                                  cleaned["stock_snapshot"], cleaned["freight_invoice"])
     keys = V.key_resolution(key_resolution_checks(st))
-    bands = spark.createDataFrame(V.GOLD_OTIF_BANDS, "year int, low double, high double")
+    bands = spark.createDataFrame(otif_bands or V.GOLD_OTIF_BANDS, "year int, low double, high double")
     otif = V.gold_otif_check(K.otif_by_promise_year(st.fact_tracking, st.dim_date), bands)
     margin = V.gold_margin_check(st.fact_margin)
     parts = V.partition_checks(st.fact_tracking, st.fact_margin, cleaned.cost_entry)
@@ -293,16 +303,24 @@ def gold_suite(spark: SparkSession, gold: dict[str, DataFrame], cleaned: Cleaned
 
 
 def validate_gold(spark: SparkSession, source_dir: str, lake_dir: str | None = None,
-                  settings: Settings = DEFAULT) -> DataFrame:
-    """Star-schema acceptance suite over the current gold run and its cleaned layer."""
+                  settings: Settings = DEFAULT, otif_bands: list[tuple] | None = None,
+                  accepted: tuple[str, ...] = (), strict: bool = False) -> DataFrame:
+    """Star-schema acceptance suite over the current gold run and its cleaned layer.
+
+    Checks named in ``accepted`` are reported as they come out but don't fail the suite:
+    gaps that the sources are known to have, such as orders without lines. With ``strict``
+    any other miss raises :class:`StageFailed`.
+    """
     root = lake_root(spark, source_dir, lake_dir)
     gold = gold_layer(spark, source_dir, lake_dir, settings)
     cleaned = clean_layer(spark, source_dir, lake_dir, settings)
-    rows = gold_suite(spark, gold, cleaned, settings).collect()
+    rows = gold_suite(spark, gold, cleaned, settings, otif_bands).collect()
+    missed = [(r["suite"], r["check"], r["year"]) for r in rows
+              if not r["passed"] and r["check"] not in accepted]
     L.append_manifest(spark, root, "validate_gold", {
-        "at": _now(), "failed": [(r["suite"], r["check"], r["year"]) for r in rows
-                                 if not r["passed"]],
-        "passed": all(r["passed"] for r in rows)})
+        "at": _now(), "failed": missed, "accepted": accepted, "passed": not missed})
+    if strict and missed:
+        raise StageFailed(f"validate_gold: {missed}")
     return spark.createDataFrame(rows, SUITE_SCHEMA)
 
 
@@ -313,7 +331,8 @@ def publish_warehouse(spark: SparkSession, source_dir: str, years: list[int] | N
                       resume_load: str | None = None) -> DataFrame:
     """Publish the current gold run: dimensions whole, the selected fact years swapped in.
 
-    Years default to every year present in each fact. With ``resume_load`` the facts
+    Years default to every year present in the lake or the warehouse; a selected year that
+    has left the lake is emptied there. With ``resume_load`` the facts
     and years that load already swapped in are skipped, so a stopped load resumes with
     the unfinished ones. Returns (fact, year, lake_rows, target_rows, matched) and fails
     on any mismatch.
@@ -332,16 +351,19 @@ def publish_warehouse(spark: SparkSession, source_dir: str, years: list[int] | N
         df = gold[fact]
         lake_counts = {r["year"]: r["n"] for r in df.groupBy("year")
                        .agg(F.count(F.lit(1)).alias("n")).collect() if r["year"] is not None}
-        chosen = sorted(y for y in lake_counts if years is None or y in set(years))
+        chosen = sorted(y for y in {*lake_counts, *wh.years(fact)} if years is None or y in set(years))
         todo = [y for y in chosen if (fact, y) not in done]
-        if todo:
-            wh.replace_years(fact, df, todo, load_id)
+        if kept := [y for y in todo if y in lake_counts]:
+            wh.replace_years(fact, df, kept, load_id)
+        if gone := [y for y in todo if y not in lake_counts]:
+            wh.empty_years(fact, gone, load_id)
         target = wh.read_fact(fact, df.schema).filter(F.col("year").isin(*chosen))
         target_counts = {r["year"]: r["n"] for r in target.groupBy("year")
                          .agg(F.count(F.lit(1)).alias("n")).collect()}
         for y in chosen:
             t = int(target_counts.get(y, 0))
-            rows.append((fact, int(y), int(lake_counts[y]), t, t == lake_counts[y]))
+            n = int(lake_counts.get(y, 0))
+            rows.append((fact, int(y), n, t, t == n))
     ok = all(r[4] for r in rows)
     L.append_manifest(spark, root, "publish", {
         "load_id": load_id, "seconds": round(time.time() - started, 3), "years": years,
@@ -356,9 +378,11 @@ def publish_warehouse(spark: SparkSession, source_dir: str, years: list[int] | N
 
 def refresh_all(spark: SparkSession, source_dir: str, years: list[int] | None = None,
                 lake_dir: str | None = None, target_dir: str | None = None,
-                bands: list[tuple] | None = None) -> DataFrame:
+                bands: list[tuple] | None = None, otif_bands: list[tuple] | None = None,
+                accepted: tuple[str, ...] = ()) -> DataFrame:
     """Mirror, conform, build, validate and publish, stopping at the first failed stage.
 
+    ``bands``, ``otif_bands`` and ``accepted`` go to the two acceptance suites.
     Returns one row per stage that ran: (stage, passed, seconds, detail).
     """
     report: list[tuple] = []
@@ -385,7 +409,9 @@ def refresh_all(spark: SparkSession, source_dir: str, years: list[int] | None =
         ("build", lambda: build_gold(spark, source_dir, lake_dir), lambda df: (True, "ok")),
         ("validate_sources", lambda: validate_sources(spark, source_dir, lake_dir, bands),
          all_passed("passed")),
-        ("validate_gold", lambda: validate_gold(spark, source_dir, lake_dir), all_passed("passed")),
+        ("validate_gold", lambda: validate_gold(spark, source_dir, lake_dir, otif_bands=otif_bands,
+                                                accepted=accepted)
+         .filter(~F.col("check").isin(*accepted)), all_passed("passed")),
         ("publish", lambda: publish_warehouse(spark, source_dir, years, lake_dir, target_dir),
          all_passed("matched")),
     ]
@@ -412,18 +438,26 @@ def mirror_phase_events_incremental(spark: SparkSession, source_dir: str,
                                     lake_dir: str | None = None,
                                     max_days: int | None = None) -> DataFrame:
     """Load the pending days of phase events into the append-only mirror; return it."""
+    return _loaded_mirror(spark, source_dir, lake_dir, max_days).table()
+
+
+def _loaded_mirror(spark: SparkSession, source_dir: str, lake_dir: str | None,
+                   max_days: int | None = None):
     from freightlake.streaming.incremental import PhaseEventMirror
-    root = lake_root(spark, source_dir, lake_dir)
-    mirror = PhaseEventMirror(spark, f"{root}/phase_events_mirror")
+    mirror = PhaseEventMirror(spark, f"{lake_root(spark, source_dir, lake_dir)}/phase_events_mirror")
     mirror.load(read_table(spark, source_dir, "order_phase"), max_days=max_days)
-    return mirror.table()
+    return mirror
 
 
 def stream_current_phase(spark: SparkSession, source_dir: str,
                          lake_dir: str | None = None) -> DataFrame:
-    """Stream the phase events and return the current phase per order."""
-    from freightlake.sources.tables import table_path
+    """Stream the phase events and return the current phase per order.
+
+    The stream follows the event mirror, which only ever gains files, and not the extract,
+    which is replaced under the same names.
+    """
     from freightlake.streaming.current_phase import run_current_phase_stream
-    root = lake_root(spark, source_dir, lake_dir)
-    return run_current_phase_stream(spark, table_path(source_dir, "order_phase"),
-                                    f"{root}/current_phase_stream")
+    mirror = _loaded_mirror(spark, source_dir, lake_dir)
+    return run_current_phase_stream(spark, mirror.data_path,
+                                    f"{lake_root(spark, source_dir, lake_dir)}/current_phase_stream",
+                                    max_files_per_trigger=1000)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOG_SCHEMA = "layer string, run_id string, published_at timestamp, tables string"
+_LOG_SCHEMA = "layer string, run_id string, published_at timestamp, tables string, schemas string"
 
 
 def new_run_id() -> str:
@@ -34,23 +34,36 @@ def _log_path(root: str, layer: str) -> str:
     return f"{root.rstrip('/')}/{layer}/published"
 
 
-def publish(spark: SparkSession, root: str, layer: str, run_id: str, tables: list[str]) -> None:
-    """Make ``run_id`` the current run of ``layer`` (one appended log row)."""
-    row = [(layer, run_id, datetime.now(timezone.utc).replace(tzinfo=None), json.dumps(tables))]
+def publish(spark: SparkSession, root: str, layer: str, run_id: str, tables: list[str],
+            schemas: dict[str, T.StructType] | None = None) -> None:
+    """Make ``run_id`` the current run of ``layer`` (one appended log row).
+
+    ``schemas`` are kept for tables whose files may not tell theirs: an empty partitioned
+    table has no files."""
+    kept = json.dumps({t: s.jsonValue() for t, s in (schemas or {}).items()})
+    row = [(layer, run_id, datetime.now(timezone.utc), json.dumps(tables), kept)]
     (spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1)
      .write.mode("append").json(_log_path(root, layer)))
 
 
-def current_run(spark: SparkSession, root: str, layer: str) -> tuple[str, list[str]] | None:
-    """Latest published run of a layer and its tables, or None."""
+def _last_published(spark: SparkSession, root: str, layer: str):
     path = _log_path(root, layer)
     if not path_exists(spark, path):
         return None
-    last = (spark.read.schema(_LOG_SCHEMA).json(path)
-            .orderBy(F.desc("published_at"), F.desc("run_id")).limit(1).collect())
-    if not last:
-        return None
-    return last[0]["run_id"], json.loads(last[0]["tables"])
+    return (spark.read.schema(_LOG_SCHEMA).json(path)
+            .orderBy(F.desc("published_at"), F.desc("run_id")).first())
+
+
+def current_run(spark: SparkSession, root: str, layer: str) -> tuple[str, list[str]] | None:
+    """Latest published run of a layer and its tables, or None."""
+    last = _last_published(spark, root, layer)
+    return (last["run_id"], json.loads(last["tables"])) if last else None
+
+
+def published_schemas(spark: SparkSession, root: str, layer: str) -> dict[str, T.StructType]:
+    """Schemas kept with the latest published run of a layer."""
+    last = _last_published(spark, root, layer)
+    return {t: T.StructType.fromJson(s) for t, s in json.loads(last["schemas"] or "{}").items()} if last else {}
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -107,7 +120,7 @@ def read_manifests(spark: SparkSession, root: str, stage: str) -> DataFrame:
 def stamp_lineage(df: DataFrame, origin: str, instant: datetime) -> DataFrame:
     """Add the run's extraction instant (UTC) and the origin table to every row."""
     return df.withColumns({
-        "_extracted_at": F.to_utc_timestamp(F.lit(instant.replace(tzinfo=None)), "UTC"),
+        "_extracted_at": F.lit(instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)),
         "_origin": F.lit(origin)})
 
 
@@ -121,9 +134,10 @@ def register_lake(spark: SparkSession, root: str, layers: tuple[str, ...] = ("ra
         if cur is None:
             continue
         run_id, tables = cur
+        schemas = published_schemas(spark, root, layer)
         for table in tables:
             view = f"{layer}_{table}"
-            read_run(spark, root, layer, run_id, table).createOrReplaceTempView(view)
+            read_run(spark, root, layer, run_id, table, schemas.get(table)).createOrReplaceTempView(view)
             names.append(view)
     return sorted(names)
 

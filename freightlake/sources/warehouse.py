@@ -31,7 +31,7 @@ class ParquetWarehouse:
         return f"{self.root}/load_log"
 
     def _append_log(self, rows: list[tuple]) -> None:
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        now = datetime.now(timezone.utc)
         data = [(k, t, y, lid, folder, now) for k, t, y, lid, folder in rows]
         (self.spark.createDataFrame(data, _LOG_SCHEMA).coalesce(1)
          .write.mode("append").json(self._log))
@@ -44,7 +44,7 @@ class ParquetWarehouse:
     def _current(self) -> dict[tuple[str, str, int | None], str]:
         """(kind, table, year) -> folder of its latest load."""
         latest: dict = {}
-        for e in sorted(self._entries(), key=lambda e: (e["loaded_at"], e["folder"])):
+        for e in sorted(self._entries(), key=lambda e: (e["loaded_at"], e["folder"] or "")):
             latest[(e["kind"], e["table"], e["year"])] = e["folder"]
         return latest
 
@@ -68,6 +68,15 @@ class ParquetWarehouse:
             self._append_log([("fact", fact, y, load_id, path) for y in sorted(written)])
         return written
 
+    def years(self, fact: str) -> set[int]:
+        """Years of a fact that hold rows now."""
+        return {year for (kind, table, year), folder in self._current().items()
+                if kind == "fact" and table == fact and folder}
+
+    def empty_years(self, fact: str, years: list[int], load_id: str) -> None:
+        """Record years that the lake no longer has as empty; their files stay."""
+        self._append_log([("fact", fact, y, load_id, None) for y in years])
+
     def loaded(self, load_id: str) -> set[tuple[str, int]]:
         return {(e["table"], e["year"]) for e in self._entries()
                 if e["load_id"] == load_id and e["kind"] == "fact"}
@@ -75,7 +84,7 @@ class ParquetWarehouse:
     def read_fact(self, fact: str, schema) -> DataFrame:
         by_folder: dict[str, list[int]] = defaultdict(list)
         for (kind, table, year), folder in self._current().items():
-            if kind == "fact" and table == fact:
+            if kind == "fact" and table == fact and folder:
                 by_folder[folder].append(year)
         out = self.spark.createDataFrame([], schema)
         for base, years in by_folder.items():

@@ -18,11 +18,11 @@ MIRROR_SCHEMA = T.StructType(SCHEMAS["order_phase"].fields
                              + [T.StructField("batch_day", T.DateType(), True)])
 
 _MERGE_LOG = "batch_id string, bucket int, folder string, rows bigint, merged_at timestamp"
-_PROGRESS = "day date, run_id string, rows bigint, loaded_at timestamp"
+_PROGRESS = "day date, run_id string, rows bigint, loaded_at timestamp, content string"
 
 
 def _utc_now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(timezone.utc)
 
 
 class DeliveryCurrent:
@@ -88,7 +88,7 @@ class DeliveryCurrent:
         stored = self._read(sorted(self._latest(touched).values()))
         merged = current_deliveries(stored.unionByName(incoming.drop("bucket")))
         folder = f"{self.root}/bucket_versions/{L.new_run_id()}"
-        (merged.withColumn("bucket", self._bucket()).write.mode("errorifexists")
+        (merged.withColumn("bucket", self._bucket()).hint("rebalance", "bucket").write.mode("errorifexists")
          .option("compression", "zstd").partitionBy("bucket").parquet(folder))
         rows = self.spark.read.schema(self.schema).parquet(folder).count()
         now = _utc_now()
@@ -100,32 +100,44 @@ class DeliveryCurrent:
 def replay_delivery_feed(spark: SparkSession, delivery: DataFrame, root: str,
                          period: str = "year") -> DataFrame:
     """Merge a stored change feed batch by batch, one batch per ``period`` of
-    ``updated_at`` in ascending order, and return the current table."""
+    ``updated_at`` in ascending order, and return the current table.
+
+    A period is skipped only while its rows are those merged before, by their number and
+    the sum of their hashes; versions that reach it later are merged on the next run."""
     table = DeliveryCurrent(spark, root)
     fmt = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}[period]
-    keyed = delivery.withColumn("_batch", F.date_format("updated_at", fmt))
-    keys = [r["_batch"] for r in keyed.select("_batch").distinct().orderBy("_batch").collect()]
-    for key in keys:
-        table.merge(keyed.filter(F.col("_batch") == key).drop("_batch"), f"{period}={key}")
+    content = F.sum(F.xxhash64(*[f.name for f in table.schema.fields]).cast("decimal(38,0)"))
+    periods = (delivery.groupBy(F.date_format("updated_at", fmt).alias("key"))
+               .agg(F.min("updated_at").alias("first"), F.max("updated_at").alias("last"),
+                    F.count(F.lit(1)).alias("rows"), content.alias("content"))
+               .orderBy("key").collect())
+    for p in periods:
+        # A range on the stored column reaches the Parquet scan.
+        bounds = [F.lit(p[c].isoformat(sep=" ")).cast("timestamp_ntz") for c in ("first", "last")]
+        table.merge(delivery.filter(F.col("updated_at").between(*bounds)),
+                    f"{period}={p['key']}/{p['rows']}/{p['content']}")
     return table.current()
 
 
 class PhaseEventMirror:
     """Append-only lake mirror of phase events, loaded in daily batches of record time.
 
-    A run loads the pending days after the last completed one, in one job: events of
-    those days that are not yet mirrored, each once, with the run's load instant and
-    origin; then it records each loaded day. Only the pending days' partitions of the
-    mirror are read to skip events already there, so a stop between writing and
-    recording cannot duplicate rows, and a finished day is never loaded twice.
+    A run loads the pending days in groups of ``days_per_batch``: events of those days that
+    are not yet mirrored, each once, with the run's load instant and origin; then it
+    records each loaded day with the number and hash sum of its rows in the extract. A day
+    is pending while these differ, so events that reach a loaded day later are added. Only
+    the pending days' partitions of the mirror are read to skip events already there, so a
+    stop between writing and recording cannot duplicate rows.
 
     Files are partitioned by month of the batch day: a day is too small a unit for a
     folder over years of history, while a month keeps the pruning of the duplicate
     check and of readers.
     """
 
-    def __init__(self, spark: SparkSession, root: str, origin: str = "order_phase"):
+    def __init__(self, spark: SparkSession, root: str, origin: str = "order_phase",
+                 days_per_batch: int = 120):
         self.spark = spark
+        self.days_per_batch = days_per_batch
         self.root = root.rstrip("/")
         self.origin = origin
 
@@ -137,42 +149,44 @@ class PhaseEventMirror:
     def _progress(self) -> str:
         return f"{self.root}/progress"
 
-    def last_day(self) -> date | None:
+    def _loaded(self) -> dict[date, str]:
+        """Each recorded day and what its rows in the extract were when it was loaded."""
         if not L.path_exists(self.spark, self._progress):
-            return None
-        r = self.spark.read.schema(_PROGRESS).json(self._progress).agg(F.max("day")).first()
-        return r[0]
+            return {}
+        rows = (self.spark.read.schema(_PROGRESS).json(self._progress)
+                .groupBy("day").agg(F.max_by("content", "loaded_at").alias("content")).collect())
+        return {r["day"]: r["content"] for r in rows}
 
-    def _mirrored(self, since: date | None) -> DataFrame:
+    def _mirrored(self, first: date, last: date) -> DataFrame:
         schema = T.StructType(list(MIRROR_SCHEMA.fields))
         if not L.path_exists(self.spark, self.data_path):
             return self.spark.createDataFrame([], schema).select("event_id")
         m = self.spark.read.schema(schema.add("batch_month", "string")).parquet(self.data_path)
-        if since is not None:
-            m = m.filter((F.col("batch_month") >= F.lit(since.strftime("%Y-%m")))
-                         & (F.col("batch_day") > F.lit(since)))
-        return m.select("event_id")
+        return m.filter(F.col("batch_month").between(f"{first:%Y-%m}", f"{last:%Y-%m}")
+                        & F.col("batch_day").between(F.lit(first), F.lit(last))).select("event_id")
 
     def load(self, events: DataFrame, through: date | None = None,
              max_days: int | None = None) -> list[date]:
         """Load the pending days (at most ``max_days``, none after ``through``)."""
-        last = self.last_day()
-        day = F.to_date("recorded_at")
-        pending = events.withColumn("batch_day", day)
-        if last is not None:
-            pending = pending.filter(F.col("batch_day") > F.lit(last))
+        pending = events.withColumn("batch_day", F.to_date("recorded_at"))
         if through is not None:
             pending = pending.filter(F.col("batch_day") <= F.lit(through))
-        days = [r[0] for r in pending.select("batch_day").distinct().orderBy("batch_day")
-                .collect()]
-        if max_days is not None:
-            days = days[:max_days]
-        if not days:
-            return []
-        run_id = L.new_run_id()
-        batch = (pending.filter(F.col("batch_day") <= F.lit(days[-1]))
+        content = F.concat_ws("/", F.count(F.lit(1)).cast("string"), F.sum(
+            F.xxhash64(*[f.name for f in SCHEMAS["order_phase"].fields]).cast("decimal(38,0)")).cast("string"))
+        loaded = self._loaded()
+        found = {r["batch_day"]: r["content"] for r in pending.groupBy("batch_day")
+                 .agg(content.alias("content")).orderBy("batch_day").collect()}
+        days = [d for d, c in found.items() if loaded.get(d) != c][:max_days]
+        for at in range(0, len(days), self.days_per_batch):
+            self._load_days(pending, {d: found[d] for d in days[at:at + self.days_per_batch]})
+        return days
+
+    def _load_days(self, pending: DataFrame, contents: dict[date, str]) -> None:
+        run_id, days = L.new_run_id(), list(contents)
+        batch = (pending.filter(F.col("batch_day").between(F.lit(days[0]), F.lit(days[-1]))
+                                & F.col("batch_day").isin(*days))
                  .dropDuplicates(["event_id"])
-                 .join(self._mirrored(last), "event_id", "left_anti")
+                 .join(self._mirrored(days[0], days[-1]), "event_id", "left_anti")
                  .withColumns({"_loaded_at": F.lit(_utc_now()).cast("timestamp"),
                                "_origin": F.lit(self.origin),
                                "batch_month": F.date_format("batch_day", "yyyy-MM")}))
@@ -182,10 +196,9 @@ class PhaseEventMirror:
                    .filter(F.col("batch_month").isin(*months) & F.col("batch_day").isin(*days))
                    .groupBy("batch_day").count().collect()}
         now = _utc_now()
-        (self.spark.createDataFrame([(d, run_id, int(per_day.get(d, 0)), now) for d in days],
+        (self.spark.createDataFrame([(d, run_id, int(per_day.get(d, 0)), now, contents[d]) for d in days],
                                     _PROGRESS)
          .coalesce(1).write.mode("append").json(self._progress))
-        return days
 
     def table(self) -> DataFrame:
         cols = [f.name for f in MIRROR_SCHEMA.fields]
