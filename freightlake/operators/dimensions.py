@@ -116,6 +116,11 @@ def dim_vehicle(manifest_order: DataFrame, prior: DataFrame | None = None) -> Da
     return _numbered(manifest_order, "vehicle_type", "vehicle_key", prior)
 
 
+def dim_supplier(appointment: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+    """Distinct supplier names of appointments, numbered alphabetically (case and spaces count)."""
+    return _numbered(appointment, "supplier", "supplier_key", prior)
+
+
 def dim_delay_reason(delivery: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     """Distinct delay reasons over every delivery version, numbered alphabetically."""
     return _numbered(delivery, "delay_reason", "reason_key", prior)
