@@ -27,10 +27,10 @@ from freightlake.llm.storage import saved
 from freightlake.llm.words import batch_words, text_groups
 
 ORDER = 4
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES, SLICE_BYTES = 16 << 20, 1 << 20
 PAD, END = 0xFE, 0xFF  # two bytes that UTF-8 never uses
 END_WORD = np.uint64(0x1D)
-GRAM, WORD = 0, 1
+WORD = np.uint64(1 << 63)  # marks the hash of a word; keys of contexts are small positive numbers
 
 
 def context_keys(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -104,9 +104,9 @@ def trie_scores(keys: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.n
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Contexts and words of each block, and how often its training documents have them."""
-    held: dict[tuple[int, int], list] = {}
+    held: dict[int, list] = {}
     for batch in batches:
-        for part in text_groups(batch, "text", 4 << 20):
+        for part in text_groups(batch, "text", SLICE_BYTES):
             blocks = part.column("block").to_numpy()
             for block in np.unique(blocks).tolist():
                 own = part.filter(pa.array(blocks == block))
@@ -114,20 +114,16 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 grams, starts = context_keys(texts)
                 words, begins = batch_words(texts, lower=True)
                 ends = np.full(len(texts), END_WORD)
-                for kind, keys, weights in (
-                    (GRAM, grams, np.repeat(train, np.diff(starts))),
-                    (WORD, np.r_[words, ends].view(np.int64), np.r_[np.repeat(train, np.diff(begins)), train]),
-                ):
-                    held.setdefault((block, kind), []).append(_summed(keys, weights))
-        for place in [p for p, parts in held.items() if len(parts) > 8]:
-            held[place] = [_summed(*map(np.concatenate, zip(*held[place], strict=True)))]
-    for (block, kind), parts in held.items():
+                keys = np.r_[grams, (np.r_[words, ends] | WORD).view(np.int64)]
+                weights = np.r_[np.repeat(train, np.diff(starts)), np.repeat(train, np.diff(begins)), train]
+                held.setdefault(block, []).append(_summed(keys, weights))
+        for block in [b for b, parts in held.items() if len(parts) > 16]:
+            held[block] = [_summed(*map(np.concatenate, zip(*held[block], strict=True)))]
+    for block, parts in held.items():
         keys, counts = _summed(*map(np.concatenate, zip(*parts, strict=True)))
         for at in range(0, len(keys), 100_000):
             some = keys[at:at + 100_000]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(some), block), pa.int32()), pa.array(np.full(len(some), kind), pa.int8()), pa.array(some), pa.array(counts[at:at + 100_000])],
-                ["block", "kind", "key", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), block), pa.int32()), pa.array(some), pa.array(counts[at:at + 100_000])], ["block", "key", "n"])
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -148,9 +144,9 @@ def score_documents(documents: DataFrame, folds: int = 10) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(False)).alias("held_out"),
         range_of(bounds)(place).alias("block"))
-    asked = saved(blocks.mapInArrow(_counts, "block int, kind byte, key long, n long"), "ppm-counts")
-    counts = asked.groupBy("kind", "key").agg(F.sum("n").alias("n"))
-    grams, words = counts.where(F.col("kind") == GRAM), counts.where((F.col("kind") == WORD) & (F.col("n") > 0))
+    asked = saved(blocks.mapInArrow(_counts, "block int, key long, n long"), "ppm-counts")
+    counts = asked.groupBy("key").agg(F.sum("n").alias("n"))
+    grams, words = counts.where("key >= 0"), counts.where("key < 0 and n > 0")
     train_tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     pairs = np.zeros((256, 256), dtype=np.int64)
     for pair, n in grams.groupBy(F.col("key").bitwiseAND(0xFFFF)).agg(F.sum("n")).collect():  # 65,536 rows at most
@@ -158,27 +154,27 @@ def score_documents(documents: DataFrame, folds: int = 10) -> DataFrame:
 
     def scores(table: pa.Table) -> pa.Table:
         keys = table["key"].to_numpy()
-        return pa.table({"kind": np.full(len(keys), GRAM, np.int8), "key": keys, "value": trie_scores(keys, table["n"].to_numpy(), pairs)})
+        return pa.table({"key": keys, "value": trie_scores(keys, table["n"].to_numpy(), pairs)})
 
     # Contexts that end in the same two bytes share every longer context, so they are scored together.
     ending = F.pmod(F.xxhash64(F.shiftright("key", 8).bitwiseAND(0xFFFF)), F.lit(64)).alias("ending")
-    values = grams.select("key", "n", ending).groupBy("ending").applyInArrow(scores, "kind byte, key long, value double").union(
-        words.select("kind", "key", F.col("n").cast("double")))
-    answers = asked.select("block", "kind", "key").join(values, ["kind", "key"]).select("block", "kind", "key", "value")
+    values = grams.select("key", "n", ending).groupBy("ending").applyInArrow(scores, "key long, value double").union(
+        words.select("key", F.col("n").cast("double")))
+    answers = asked.select("block", "key").join(values, "key").select("block", "key", "value")
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        kind, key, value = (known[c].to_numpy() for c in ("kind", "key", "value"))
-        trie = Values(key[kind == GRAM], value[kind == GRAM])
-        word_keys, word_counts = np.r_[key[kind == WORD], np.iinfo(np.int64).max], np.r_[value[kind == WORD], 0.0]
+        key, value = known["key"].to_numpy(), known["value"].to_numpy()
+        trie = Values(key[key >= 0], value[key >= 0])
+        word_keys, word_counts = np.r_[key[key < 0], 0], np.r_[value[key < 0], 0.0]
         order = np.argsort(word_keys)
         word_keys, word_counts = word_keys[order], word_counts[order]
         out = []
-        for batch in texts.combine_chunks().to_batches():
-            for part in text_groups(batch, "text", 4 << 20):
+        for batch in texts.to_batches():
+            for part in text_groups(batch, "text", SLICE_BYTES):
                 own = part.column("text").to_pylist()
                 grams, starts = context_keys(own)
                 words, begins = batch_words(own, lower=True)
-                tokens = np.insert(words, begins[1:], END_WORD).view(np.int64)
+                tokens = (np.insert(words, begins[1:], END_WORD) | WORD).view(np.int64)
                 firsts = begins[:-1] + np.arange(len(own))
                 at = np.minimum(np.searchsorted(word_keys, tokens), len(word_keys) - 1)
                 times = np.where(word_keys[at] == tokens, word_counts[at], 0.0)
