@@ -113,8 +113,11 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     A word goes if it lies in a window of 50 words that also starts in a document with a smaller
     doc_id. Windows are judged on the input, not on what is left of it.
     """
-    texts = documents.selectExpr("cast(doc_id as long) doc_id", "text")
-    found = texts.where("doc_id is not null").mapInArrow(_anchor_rows, "edge long, doc_id long, place int")
+    every = documents.select("doc_id", "text")
+    if dict(every.dtypes)["doc_id"] != "bigint":
+        every = every.withColumn("doc_id", F.col("doc_id").cast("long"))
+    texts = every.where("doc_id is not null")  # joined twice in the same way, so that they are shuffled once
+    found = texts.mapInArrow(_anchor_rows, "edge long, doc_id long, place int")
     repeated = found.groupBy("edge").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select(F.col("edge").alias("known"))
     stretches = found.join(repeated, F.col("edge") == F.col("known")).groupBy(F.col("doc_id").alias("owner")).agg(F.collect_list("place").alias("places"))
     windows = texts.join(stretches, F.col("doc_id") == F.col("owner")).select("doc_id", "text", "places").mapInArrow(
@@ -124,5 +127,6 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         earliest.where("settled or earliest < doc_id").groupBy(F.col("doc_id").alias("owner"))
         .agg(F.collect_list(F.struct("start", "last")).alias("spans"))
     )
-    return texts.join(spans, F.col("doc_id") == F.col("owner"), "left").select("doc_id", "text", "spans").mapInArrow(
+    unsearched = every.where("doc_id is null").withColumn("spans", F.lit(None).cast("array<struct<start: int, last: int>>"))
+    return texts.join(spans, F.col("doc_id") == F.col("owner"), "left").select("doc_id", "text", "spans").union(unsearched).mapInArrow(
         _keep_words, "doc_id long, n_words long, n_removed long, kept string")
