@@ -1,9 +1,10 @@
 """Near-duplicate embeddings.
 
-Spherical k-means, fitted on a bounded sample, gives each vector the cell of its nearest centre. A
-vector at the allowed angle may lie in another cell, but only if it is that near to the boundary, so
-each vector also visits the cells whose boundary is within the angle, and no pair is missed. Within
-a cell all products are taken block by block; a block returns sums and a tree of links, not pairs.
+Spherical k-means, fitted on a bounded sample, gives the cells. If two vectors are within the allowed
+angle, the direction midway between them is within half of it of both. So each vector visits its own
+cell and those whose boundary is within half the angle, and every pair meets in the midway cell. A
+pair that meets in several cells counts in the first of them. Within a cell all products are taken
+block by block; a block returns sums and a tree of links, not pairs.
 
 Defined cases: vectors that are null, zero or hold null or non-finite components, and those without
 a label, link with nothing; vectors of different lengths don't either; equal vectors are compared
@@ -38,8 +39,8 @@ def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 8, seed: int
     return np.unique(centres, axis=0)
 
 
-def cells_to_visit(vectors: np.ndarray, centres: np.ndarray, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Home cell of each unit vector, and whether it must visit each cell.
+def cells_to_visit(vectors: np.ndarray, centres: np.ndarray, least_cosine: float) -> np.ndarray:
+    """Whether each unit vector visits each cell.
 
     The boundary of two cells is the plane through the origin at right angles to the difference of
     their centres; a vector's distance from it is the sine of the angle to the nearest point there.
@@ -47,8 +48,35 @@ def cells_to_visit(vectors: np.ndarray, centres: np.ndarray, least_cosine: float
     near = vectors @ centres.T
     home = near.argmax(axis=1)
     apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
-    reach = np.sqrt(1 - least_cosine**2) + 1e-9
-    return home, near[np.arange(len(near)), home][:, None] - near <= reach * apart[home] + 1e-12
+    half = np.sqrt((1 - least_cosine) / 2) + 1e-9
+    return near[np.arange(len(near)), home][:, None] - near <= half * apart[home] + 1e-12
+
+
+def link_block(units: np.ndarray, times: np.ndarray, sides: np.ndarray, visits: list[list[int]], cell: int, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Of each vector of a block, how many others it is linked with, and the first vector of those it is connected with.
+
+    Vectors of side 1 are compared with those of side 2 only. Pairs that also meet in a cell before
+    ``cell`` are left to that one.
+    """
+    label, links = np.arange(len(units)), np.zeros(len(units), dtype=np.int64)
+    earlier = {c: n for n, c in enumerate({c for own in visits for c in own if c < cell})}
+    met = np.zeros((len(units), len(earlier)), dtype=np.float32)
+    for row, own in enumerate(visits):
+        met[row, [earlier[c] for c in own if c < cell]] = 1
+    left, right = np.flatnonzero(sides < 2), np.flatnonzero(sides != 1)
+    for at in range(0, len(left), 512):
+        part = left[at:at + 512]
+        near = (units[part] @ units[right].T >= least_cosine) & (part[:, None] != right)
+        near &= (part[:, None] < right) | (sides[part] == 1)[:, None]  # each pair once
+        rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+        near = near[np.ix_(rows, columns)] & (met[part[rows]] @ met[right[columns]].T == 0)
+        links[part[rows]] += near @ times[right[columns]]
+        links[right[columns]] += times[part[rows]] @ near
+        for x, row in zip(part[rows].tolist(), near, strict=True):
+            joined = np.unique(np.r_[label[x], label[right[columns[row]]]])
+            if len(joined) > 1:
+                label[np.isin(label, joined)] = joined[0]
+    return links, label
 
 
 def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,51 +117,41 @@ def link_embeddings(embeddings: DataFrame, least_cosine: float = 0.98) -> DataFr
     def to_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             usual = np.array([len(u) == width for u in batch.column("unit").to_pylist()], dtype=bool)
-            visits: list = [[{"cell": -1, "home": True}] for _ in usual]  # vectors of another length have a cell of their own
+            visits: list[list[int]] = [[-1] for _ in usual]  # vectors of another length have a cell of their own
             at = np.flatnonzero(usual)
             if len(at):
-                home, visit = cells_to_visit(_matrix(batch.column("unit").take(pa.array(at))), centres, least_cosine)
-                for row, own, seen in zip(at.tolist(), home.tolist(), visit, strict=True):
-                    visits[row] = [{"cell": c, "home": c == own} for c in np.flatnonzero(seen).tolist()]
-            kind = pa.list_(pa.struct([("cell", pa.int32()), ("home", pa.bool_())]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(visits, kind)], [*batch.schema.names, "visits"])
+                for row, seen in zip(at.tolist(), cells_to_visit(_matrix(batch.column("unit").take(pa.array(at))), centres, least_cosine), strict=True):
+                    visits[row] = np.flatnonzero(seen).tolist()
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(visits, pa.list_(pa.int32()))], [*batch.schema.names, "visits"])
 
     placed = (
         classes.select("first_id", "times", "label", "unit")
-        .mapInArrow(to_cells, "first_id long, times long, label string, unit binary, visits array<struct<cell: int, home: boolean>>")
-        .select("first_id", "times", "label", "unit", F.length("unit").alias("width"), F.explode("visits").alias("v"))
-        .select("first_id", "times", "label", "unit", "width", "v.cell", "v.home")
+        .mapInArrow(to_cells, "first_id long, times long, label string, unit binary, visits array<int>")
+        .select("first_id", "times", "label", "unit", F.length("unit").alias("width"), "visits", F.explode("visits").alias("cell"))
     )
     sizes = placed.groupBy("label", "width", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("first_id"), F.col("blocks")).cast("int")
-    meets = lambda other: F.array(
-        F.struct(F.col("block").alias("i"), other.alias("j"), F.col("home").alias("inside"), (other == F.col("block")).alias("asks")),
-        F.struct(other.alias("i"), F.col("block").alias("j"), (F.col("home") & (other == F.col("block"))).alias("inside"), F.lit(True).alias("asks")))
-    pairs = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), meets)))
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
+        F.least(other, F.col("block")).alias("i"), F.greatest(other, F.col("block")).alias("j"),
+        F.when(other == F.col("block"), 0).when(other > F.col("block"), 1).otherwise(2).alias("side")))
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, times, units = table["first_id"].to_numpy(), table["times"].to_numpy(), _matrix(table["unit"])
-        inside, asks = np.flatnonzero(table["inside"].to_numpy()), np.flatnonzero(table["asks"].to_numpy())
-        label, links = np.arange(len(ids)), np.zeros(len(ids), dtype=np.int64)
-        for at in range(0, len(asks), 512):
-            near = units[asks[at:at + 512]] @ units[inside].T >= least_cosine
-            links[asks[at:at + 512]] = near @ times[inside]
-            for x, row in zip(asks[at:at + 512].tolist(), near, strict=True):
-                met = np.unique(np.r_[label[x], label[inside[row]]])
-                if len(met) > 1:
-                    label[np.isin(label, met)] = met[0]
-        return pa.table({"a": ids, "b": ids[label], "links": links})
+        ids = table["first_id"].to_numpy()
+        links, label = link_block(_matrix(table["unit"]), table["times"].to_numpy(), table["side"].to_numpy(),
+                                  table["visits"].to_pylist(), table["cell"][0].as_py(), least_cosine)
+        linked = links > 0
+        return pa.table({"a": ids[linked], "b": ids[label[linked]], "links": links[linked]})
 
     found = (
         placed.join(sizes, ["label", "width", "cell"]).withColumn("block", block).withColumn("p", F.explode(pairs))
-        .where("p.inside or p.asks").select("first_id", "times", "unit", "label", "width", "cell", "p.i", "p.j", "p.inside", "p.asks")
+        .select("first_id", "times", "unit", "visits", "label", "width", "cell", "p.i", "p.j", "p.side")
         .groupBy("label", "width", "cell", "i", "j").applyInArrow(compare, "a long, b long, links long").checkpoint()
     )
     counts = found.groupBy(F.col("a").alias("counted")).agg(F.sum("links").alias("links"))
     joined = (
-        classes.select(F.col("key").alias("class"), "first_id").join(counts, F.col("first_id") == F.col("counted"))
+        classes.select(F.col("key").alias("class"), "first_id", "times").join(counts, F.col("first_id") == F.col("counted"), "left")
         .join(connected_components(found.select("a", "b")), F.col("first_id") == F.col("node"), "left")
-        .select("class", (F.col("links") - 1).alias("n_links"), F.coalesce("component", "first_id").alias("component"))
+        .select("class", (F.coalesce("links", F.lit(0)) + F.col("times") - 1).alias("n_links"), F.coalesce("component", "first_id").alias("component"))
     )
     return (
         vectors.select("vec_id", "key").join(joined, F.col("key") == F.col("class"), "left")
