@@ -275,17 +275,19 @@ def conservation_checks(fact_tracking: DataFrame, fact_stock: DataFrame,
         "passed", F.coalesce(F.abs(F.col("gold") - F.col("source")) <= tolerance, F.lit(False)))
 
 
-def key_rate(fact: DataFrame, key: str, dim: DataFrame, dim_key: str) -> DataFrame:
-    """One row: share of fact rows whose key exists in the dimension (null key = missing)."""
-    keys = dim.select(F.col(dim_key).alias("_k")).distinct().withColumn("_found", F.lit(True))
-    rows = fact.select(F.col(key).alias("_k")).join(keys, "_k", "left")
-    return rows.agg(F.avg(F.coalesce("_found", F.lit(False)).cast("double")).alias("rate"))
-
-
 def key_resolution(checks: dict[str, tuple[DataFrame, str, DataFrame, str]]) -> DataFrame:
-    """(check, rate, passed) for each (fact, key, dimension, dimension key)."""
-    parts = [key_rate(f, k, d, dk).withColumnRenamed("rate", name)
-             for name, (f, k, d, dk) in checks.items()]
+    """(check, rate, passed) for each (fact, key, dimension, dimension key): the share of fact
+    rows whose key the dimension has. A null key is missing. Each fact is read once."""
+    facts: dict[int, list[str]] = {}
+    for name, (fact, *_) in checks.items():
+        facts.setdefault(id(fact), []).append(name)
+    parts = []
+    for names in facts.values():
+        rows = checks[names[0]][0].select(*[F.col(checks[n][1]).alias(n) for n in names])
+        for n in names:
+            keys = checks[n][2].select(F.col(checks[n][3]).alias(f"found_{n}")).distinct()
+            rows = rows.join(keys, F.col(n) == F.col(f"found_{n}"), "left")
+        parts.append(rows.agg(*[F.avg(F.col(f"found_{n}").isNotNull().cast("double")).alias(n) for n in names]))
     rows = as_rows(side_by_side(*parts), list(checks), value="rate", value_type="double")
     return rows.withColumn("passed", F.coalesce(F.col("rate") == 1.0, F.lit(False)))
 

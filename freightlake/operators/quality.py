@@ -272,7 +272,8 @@ def constraint_audit(tables: Mapping[str, DataFrame], constraints=CONSTRAINTS) -
                        for c, values in rules.domains]
         for keys in ([rules.primary_key] if rules.primary_key else []) + list(rules.unique):
             label = ("primary_key" if keys == rules.primary_key else "unique") + f"({','.join(keys)})"
-            row_checks.append(excess_rows(df, list(keys)).alias(label))
+            excess = df.groupBy(*keys).count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias(label))
+            parts.append(as_rows(excess, [label], label="constraint").withColumn("table", F.lit(name)))
         if row_checks:
             one = df.agg(*row_checks)
             labels = [c for c in one.columns]
