@@ -11,20 +11,16 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightlake.functions.columns import date_key
 from freightlake.operators.frames import side_by_side
 from freightlake.settings import DEFAULT
 
 TARIFF_SCHEMA = ("customer_id bigint, effective_from date, rate_m3 decimal(10,2), "
                  "ad_valorem decimal(8,5), monthly_minimum decimal(12,2)")
 
-# Storage tariff applied to every customer when no tariff table is supplied: the
-# midpoints of the contracted ranges (rate 16-24 per m³, ad valorem 0.20-0.35%,
-# minimum 100-250 per month).
-DEFAULT_TARIFF = (Decimal("20.00"), Decimal("0.00275"), Decimal("175.00"))
-
 # Aging surcharge rates of the four stock-age brackets (3-6, 6-9, 9-12, 12+ months) and
 # the share of the stock assumed in each bracket's average.
 AGING_RATES = (Decimal("0.30"), Decimal("0.60"), Decimal("0.90"), Decimal("1.80"))
@@ -43,17 +39,6 @@ def monthly_storage(stock_snapshot: DataFrame, sku: DataFrame) -> DataFrame:
                  F.avg("value").cast("decimal(20,2)").alias("mean_value")))
 
 
-def default_tariffs(spark: SparkSession, customers: DataFrame,
-                    tariff=DEFAULT_TARIFF, since: date = date(2020, 1, 1)) -> DataFrame:
-    """One tariff version per customer with the given terms."""
-    rate, adv, minimum = tariff
-    return customers.select("customer_id").distinct().select(
-        "customer_id", F.lit(since).alias("effective_from"),
-        F.lit(rate).cast("decimal(10,2)").alias("rate_m3"),
-        F.lit(adv).cast("decimal(8,5)").alias("ad_valorem"),
-        F.lit(minimum).cast("decimal(12,2)").alias("monthly_minimum"))
-
-
 def tariff_in_effect(months: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Each (customer, billing month) with the tariff version in effect that month.
 
@@ -93,7 +78,7 @@ def fact_storage_billing(invoices: DataFrame, tariffs: DataFrame,
     """Per customer and month: billed amount against the amount the tariff implies.
 
     The implied amount omits the aging surcharge, so from the aging start the difference
-    is mostly that surcharge. Without a tariff the implied amount and difference are null.
+    is that surcharge less what was billed short. Without a tariff the implied amount and difference are null.
     """
     rows = tariff_in_effect(invoices, tariffs)
     computed = F.greatest(F.col("mean_m3") * F.col("rate_m3")
@@ -122,12 +107,39 @@ def source_storage_margin(invoices: DataFrame, stock_snapshot: DataFrame,
         F.when(F.col("billed") > 0, (b - b * float(tax_rate) - c) / b).alias("ratio"))
 
 
-def storage_billing_leakage(billing_fact: DataFrame) -> DataFrame:
-    """Per customer and year: billed storage, the amount the tariff implies, and the gap,
-    over months that had a tariff."""
-    rows = billing_fact.filter(F.col("computed").isNotNull())
-    return rows.groupBy("customer_id", "year").agg(
-        F.count(F.lit(1)).alias("months"),
-        F.sum("billed").cast("decimal(24,2)").alias("billed"),
-        F.sum("computed").cast("decimal(30,4)").alias("computed"),
-        F.sum("difference").cast("decimal(30,4)").alias("difference"))
+def storage_margin(invoices: DataFrame, tax_rate: Decimal, cost_per_m3: Decimal) -> DataFrame:
+    """Contribution margin of each storage invoice, in the columns of the transport margin fact.
+
+    Storage bears no state tax. Amounts are exact, not rounded.
+    """
+    tax = F.col("billed_amount") * F.lit(tax_rate).cast("decimal(12,4)")
+    cost = F.col("mean_m3") * F.lit(cost_per_m3).cast("decimal(12,4)")
+    return invoices.select(
+        F.lit(2).alias("op_type"), F.col("invoice_id").alias("source_id"), date_key("billing_month").alias("billing_month_key"),
+        date_key("invoice_date").alias("invoice_key"), "customer_id", F.col("billed_amount").alias("revenue"),
+        tax.cast("decimal(27,6)").alias("revenue_tax"), cost.cast("decimal(25,7)").alias("variable_cost"),
+        (F.col("billed_amount") - tax - cost).cast("decimal(31,7)").alias("margin"), F.col("mean_value").alias("goods_value"),
+        F.year("billing_month").cast("int").alias("year"))
+
+
+def unbilled_freight(rated: DataFrame, order_head: DataFrame, freight_invoice: DataFrame) -> DataFrame:
+    """Rated orders that no freight invoice names, with their gross freight."""
+    billed = freight_invoice.filter(F.col("order_id").isNotNull()).select("order_id")
+    return (rated.select("order_id", "gross").join(billed, "order_id", "left_anti")
+            .join(order_head.select("order_id", "customer_id"), "order_id")
+            .select(F.lit("FREIGHT_UNBILLED").alias("kind"), "customer_id", "order_id",
+                    F.lit(None).cast("date").alias("billing_month"), F.col("gross").alias("amount")))
+
+
+def unbilled_storage(due: DataFrame, invoices: DataFrame, tolerance: Decimal = Decimal("1.00")) -> DataFrame:
+    """Storage months without any invoice, and those billed short by ``tolerance`` or more.
+
+    The invoices of a customer and month count together; overbilling offsets nothing.
+    """
+    paid = invoices.groupBy("customer_id", "billing_month").agg(F.sum("billed_amount").alias("paid"))
+    short = F.col("billed") - F.col("paid")
+    return (due.filter(F.col("billed").isNotNull()).join(paid, ["customer_id", "billing_month"], "left")
+            .filter(F.col("paid").isNull() | (short >= F.lit(tolerance)))
+            .select(F.when(F.col("paid").isNull(), "STORAGE_UNBILLED").otherwise("STORAGE_SHORT").alias("kind"), "customer_id",
+                    F.lit(None).cast("bigint").alias("order_id"), "billing_month",
+                    F.coalesce(short, F.col("billed")).cast("decimal(18,2)").alias("amount")))

@@ -106,6 +106,48 @@ def dim_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
     return D.dim_supplier(_table(spark, source_dir, "appointment"))
 
 
+def dim_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every warehouse that any table names, the dates of its first and last movement, and how many items it stocks."""
+    snapshots = read_table(spark, source_dir, "stock_snapshot")
+    named = None
+    for name in ("stock_move", "stock_snapshot", "appointment", "receipt_line"):
+        own = _table(spark, source_dir, name).select(F.col("warehouse_id").cast("bigint").alias("warehouse_id")).distinct()
+        named = own if named is None else named.union(own)
+    moved = read_table(spark, source_dir, "stock_move").groupBy("warehouse_id").agg(
+        F.to_date(F.min("moved_at")).alias("first_moved_on"), F.to_date(F.max("moved_at")).alias("last_moved_on"))
+    stocked = S.latest_snapshot(snapshots).filter("balance > 0").groupBy("warehouse_id").agg(F.count_distinct("sku_id").alias("items"))
+    return (named.filter("warehouse_id is not null").distinct().join(moved, "warehouse_id", "left").join(stocked, "warehouse_id", "left")
+            .select("warehouse_id", "first_moved_on", "last_moved_on", F.coalesce("items", F.lit(0)).cast("bigint").alias("items_in_stock")))
+
+
+def inbound_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per supplier and month of booking: trucks, no-shows and incidents, and what they brought and how long it took."""
+    received = fact_receiving(spark, source_dir).groupBy("appointment_id").agg(
+        F.count_distinct("receipt_id").alias("receipts"), F.sum("m3").alias("m3"), F.count("days_to_receipt").alias("timed"),
+        F.sum("days_to_receipt").alias("receipt_days"), F.count("days_to_release").alias("released"), F.sum("days_to_release").alias("release_days"))
+    trucks = fact_appointment(spark, source_dir).join(received, "appointment_id", "left")
+    return trucks.groupBy("supplier", F.trunc("booked_at", "month").alias("month")).agg(
+        F.count("*").alias("appointments"), F.count_if("no_show").alias("no_shows"), F.count_if("incident").alias("with_incident"),
+        F.coalesce(F.sum("receipts"), F.lit(0)).alias("receipts"), F.sum("m3").alias("m3"), F.sum("received_value").alias("received_value"),
+        F.try_divide(F.sum("receipt_days"), F.sum("timed")).alias("mean_days_to_receipt"),
+        F.try_divide(F.sum("release_days"), F.sum("released")).alias("mean_days_to_release"))
+
+
+def expiry_and_stocktake_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lots by days to expiry with the quantity received in them and its value, and stock counts by status."""
+    received = _table(spark, source_dir, "receipt_line").groupBy("sku_id", "lot_code").agg(F.sum("quantity").alias("quantity"))
+    prices = read_table(spark, source_dir, "sku").select("sku_id", "unit_price")
+    days = F.date_diff("expiry_date", F.lit(DEFAULT.as_of))
+    band = F.when(days < 0, "EXPIRED").when(days <= 30, "0-30").when(days <= 90, "31-90").when(days <= 180, "91-180").otherwise("OVER_180")
+    lots = (_lots(spark, source_dir).filter(F.col("expiry_date") <= F.lit(DEFAULT.expiry_ceiling))
+            .join(received, ["sku_id", "lot_code"]).join(prices, "sku_id", "left"))
+    counts = fact_stocktake(spark, source_dir).groupBy(F.col("status").alias("band")).agg(F.count("*").alias("n"))
+    return lots.groupBy(band.alias("band")).agg(
+        F.count("*").alias("n"), F.sum("quantity").alias("quantity"), F.sum(F.col("quantity") * F.col("unit_price")).alias("value"),
+    ).select(F.lit("lots_by_days_to_expiry").alias("measure"), "band", "n", "quantity", "value").unionByName(
+        counts.withColumn("measure", F.lit("stocktakes_by_status")), allowMissingColumns=True)
+
+
 def latest_parameter(spark: SparkSession, source_dir: str, key: str = "cost_per_m3") -> DataFrame:
     """The value of a financial parameter with the latest effective date."""
     return FX.latest_parameter(_table(spark, source_dir, "setting").filter("kind = 'PARAMETER'"), key)

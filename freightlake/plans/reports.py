@@ -567,36 +567,3 @@ def late_orders_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
 def return_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders shipped and returned per customer and billing year."""
     return K.return_rate(_src(spark, source_dir).freight_invoice)
-
-
-# ------------------------------------------------------------------ storage billing
-
-def _storage_invoices(spark: SparkSession, source_dir: str):
-    from freightlake.operators import billing as B
-    s = _src(spark, source_dir)
-    monthly = B.monthly_storage(s.stock_snapshot, s.sku)
-    tariffs = B.default_tariffs(spark, monthly)
-    return B, s, tariffs, B.bill_storage(monthly, tariffs)
-
-
-def bill_storage(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly storage invoices priced from the snapshots with the default tariff."""
-    return _storage_invoices(spark, source_dir)[3]
-
-
-def fact_storage_billing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Billed storage against the amount the tariff implies, per customer and month."""
-    B, _, tariffs, invoices = _storage_invoices(spark, source_dir)
-    return B.fact_storage_billing(invoices, tariffs)
-
-
-def source_storage_margin(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Storage margin ratio of the priced invoices against the snapshot volume cost."""
-    B, s, _, invoices = _storage_invoices(spark, source_dir)
-    return B.source_storage_margin(invoices, s.stock_snapshot)
-
-
-def storage_billing_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Billed storage against the tariff-implied amount per customer and year."""
-    B, _, tariffs, invoices = _storage_invoices(spark, source_dir)
-    return B.storage_billing_leakage(B.fact_storage_billing(invoices, tariffs))

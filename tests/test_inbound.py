@@ -13,6 +13,12 @@ QUESTIONS = {
     "dim_supplier": "select row_number() over (order by supplier), supplier from (select distinct supplier from '{d}/appointment.parquet' where supplier is not null)",
     "expiry_audit": """select count(*), count(*) filter (e > date '2040-01-01'), count(*) filter (e < date '2026-09-01') from
         (select min(expiry_date) e from '{d}/receipt_line.parquet' where lot_code is not null and expiry_date is not null group by sku_id, lot_code)""",
+    "dim_warehouse": """with w as (select warehouse_id from '{d}/stock_move.parquet' union select warehouse_id from '{d}/stock_snapshot.parquet'
+            union select warehouse_id from '{d}/appointment.parquet' union select warehouse_id from '{d}/receipt_line.parquet'),
+        m as (select warehouse_id, min(moved_at)::date a, max(moved_at)::date b from '{d}/stock_move.parquet' group by 1),
+        s as (select warehouse_id, count(distinct sku_id) n from '{d}/stock_snapshot.parquet'
+            where balance > 0 and snapshot_date = (select max(snapshot_date) from '{d}/stock_snapshot.parquet') group by 1)
+        select w.warehouse_id, a, b, coalesce(n, 0) from w left join m using (warehouse_id) left join s using (warehouse_id)""",
     "latest_parameter": "select max_by(value, effective_from) from '{d}/setting.parquet' where kind = 'PARAMETER' and key = 'cost_per_m3'",
 }
 
@@ -29,6 +35,11 @@ def test_facts_keep_the_grain_of_their_tables(spark, sf001):
     assert inbound.fact_appointment(spark, sf001).count() == count("select count(*) from '{d}/appointment.parquet' where kind = 'INBOUND'")
     assert inbound.fact_stocktake(spark, sf001).count() == count("select count(*) from '{d}/appointment.parquet' where kind = 'STOCKTAKE'")
     assert inbound.phase_duration_vs_sla(spark, sf001).count() > 0
+    trucks = inbound.inbound_kpis(spark, sf001).agg(F.sum("appointments"), F.sum("no_shows")).first()
+    assert tuple(trucks) == (count("select count(*) from '{d}/appointment.parquet' where kind = 'INBOUND'"),
+                             count("select count(*) from '{d}/appointment.parquet' where kind = 'INBOUND' and status = 'NO_SHOW'"))
+    kpis = inbound.expiry_and_stocktake_kpis(spark, sf001).groupBy("measure").agg(F.sum("n").alias("n"))
+    assert {r["measure"]: r["n"] for r in kpis.collect()}["stocktakes_by_status"] == count("select count(*) from '{d}/appointment.parquet' where kind = 'STOCKTAKE'")
     assert inbound.expired_in_stock(spark, sf001).first()["items"] > 0
 
 
