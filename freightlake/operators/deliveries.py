@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlake.functions.columns import in_window, outside_window
@@ -40,3 +40,20 @@ def clean_current_deliveries(delivery: DataFrame, start: date = DEFAULT.window_s
                              end: date = DEFAULT.window_end) -> DataFrame:
     """Current record per order with the quarantine applied."""
     return quarantine_delivery_date(current_deliveries(delivery), start, end)
+
+
+def delivery_periods(versions: DataFrame) -> DataFrame:
+    """The history of each order's delivery record as periods in which promise and outcome stayed the same.
+
+    ``versions`` holds each version once. A period starts at the first version with its values and
+    ends where the next one starts; the last one is open. A value that returns starts a new period.
+    """
+    tracked = ["promised_date", "revised_date", "delivered_at", "delay_reason"]
+    by_time = Window.partitionBy("order_id").orderBy("updated_at")
+    values = F.struct(*tracked)
+    return (
+        versions.select("order_id", "updated_at", *tracked)
+        .withColumn("unchanged", values.eqNullSafe(F.lag(values).over(by_time))).filter("not unchanged")
+        .select("order_id", F.col("updated_at").alias("valid_from"), F.lead("updated_at").over(by_time).alias("valid_to"),
+                F.row_number().over(by_time).alias("version"), *tracked)
+        .withColumn("is_current", F.col("valid_to").isNull()))

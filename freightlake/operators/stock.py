@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -46,3 +46,35 @@ def flag_unreconciled_ledger(stock_move: DataFrame, stock_snapshot: DataFrame) -
     return (stock_move.join(flagged, "sku_id", "left")
             .withColumn("unreconciled", F.coalesce("unreconciled", F.lit(False)))
             .select(*stock_move.columns, "unreconciled"))
+
+
+def stock_aging(stock_snapshot: DataFrame, receipt_line: DataFrame, sku: DataFrame, parameters: DataFrame) -> DataFrame:
+    """Units on hand per item and age band, with their value and the surcharge rate of the band.
+
+    The oldest stock leaves first, so an item's balance lies in its newest receipts; what no
+    receipt explains has the band ``UNKNOWN``. Receipts are summed per item and day first, so an
+    item received very often meets the running sum with one row a day at most.
+    """
+    on_hand = latest_snapshot(stock_snapshot).groupBy("sku_id").agg(
+        F.sum("balance").cast("bigint").alias("balance"), F.max("snapshot_date").alias("counted_on")).filter("balance > 0")
+    days = receipt_line.filter("quantity > 0").groupBy("sku_id", "received_on").agg(F.sum("quantity").alias("received"))
+    newer = Window.partitionBy("sku_id").orderBy(F.desc("received_on")).rowsBetween(Window.unboundedPreceding, -1)
+    placed = (
+        days.join(on_hand, "sku_id").filter("received_on <= counted_on")
+        .withColumn("placed", F.coalesce(F.sum("received").over(newer), F.lit(0)))
+        .withColumn("units", F.least("received", F.col("balance") - F.col("placed"))).filter("units > 0"))
+    older_than = lambda months: F.col("received_on") <= F.add_months("counted_on", -months)
+    band = F.when(older_than(12), "12M_PLUS").when(older_than(9), "9_12M").when(older_than(6), "6_9M").when(older_than(3), "3_6M").otherwise("UNDER_3M")
+    aged = placed.groupBy("sku_id", band.alias("band")).agg(F.sum("units").alias("units"))
+    known = aged.groupBy("sku_id").agg(F.sum("units").alias("known"))
+    rest = on_hand.join(known, "sku_id", "left").select(
+        "sku_id", F.lit("UNKNOWN").alias("band"), (F.col("balance") - F.coalesce("known", F.lit(0))).alias("units")).filter("units > 0")
+    # One row a band at most.
+    rates = parameters.filter(F.col("key").startswith("aging_")).groupBy(F.upper(F.substring("key", 7, 20)).alias("band")).agg(
+        F.max_by("value", "effective_from").alias("rate"))
+    return (
+        aged.unionByName(rest).join(F.broadcast(rates), "band", "left")
+        .join(sku.select("sku_id", "owner_id", "unit_price"), "sku_id", "left")
+        .select("sku_id", "band", F.col("owner_id").alias("customer_id"), "units",
+                (F.col("units") * F.col("unit_price")).cast("decimal(33,2)").alias("value"),
+                F.when(F.col("band") == "UNDER_3M", 0).otherwise(F.col("rate")).cast("decimal(12,4)").alias("surcharge_rate")))

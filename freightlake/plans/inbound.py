@@ -101,6 +101,12 @@ def expired_in_stock(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact_expiry(spark, source_dir).filter("expired and item_balance > 0").agg(F.count_distinct("sku_id").alias("items"))
 
 
+def stock_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock on hand by the age of the receipts it came with, its value and the surcharge rate."""
+    return S.stock_aging(read_table(spark, source_dir, "stock_snapshot"), _table(spark, source_dir, "receipt_line"),
+                         read_table(spark, source_dir, "sku"), _table(spark, source_dir, "setting").filter("kind = 'PARAMETER'"))
+
+
 def dim_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Suppliers of inbound trucks as they were typed, numbered alphabetically."""
     return D.dim_supplier(_table(spark, source_dir, "appointment"))

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from freightlake.operators import checks as V
 from freightlake.operators import conform as C
 from freightlake.operators import kpis as K
+from freightlake.operators.addresses import resolve_destinations
+from freightlake.operators.deliveries import delivery_periods
 from freightlake.operators.dimensions import dim_vehicle
 from freightlake.plans.reports import key_resolution_checks
 from freightlake.plans.star import DIMENSIONS, FACTS, Cleaned, Star
@@ -46,6 +48,15 @@ def lake_root(spark: SparkSession, source_dir: str, lake_dir: str | None = None)
     return f"{base.rstrip('/')}/freightlake/{key}"
 
 
+def published_table(frame: DataFrame, source_dir: str, lake_dir: str | None, name: str, partition: str) -> DataFrame:
+    """The frame as a newly published table of the lake, which replaces the one before it."""
+    spark = frame.sparkSession
+    root, run_id = lake_root(spark, source_dir, lake_dir), L.new_run_id()
+    L.write_observed(frame, L.run_path(root, name, run_id, name), partition_col=partition)
+    L.publish(spark, root, name, run_id, [name], {name: frame.schema})
+    return L.read_run(spark, root, name, run_id, name, frame.schema)
+
+
 def _now() -> datetime:
     return datetime.now(timezone.utc)
 
@@ -434,6 +445,28 @@ def merge_delivery_feed(spark: SparkSession, source_dir: str, lake_dir: str | No
                                 f"{root}/delivery_current", period)
 
 
+def delivery_history(spark: SparkSession, source_dir: str, lake_dir: str | None = None,
+                     period: str = "year") -> DataFrame:
+    """Periods of every order's delivery record: what was promised when, and what came of it.
+
+    All versions are kept in a table of the lake, into which new and late ones are merged."""
+    from freightlake.streaming.incremental import replay_delivery_feed
+    versions = replay_delivery_feed(spark, read_table(spark, source_dir, "delivery"),
+                                    f"{lake_root(spark, source_dir, lake_dir)}/delivery_versions",
+                                    period, DataFrame.distinct)
+    return delivery_periods(versions)
+
+
+def resolve_destination(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The destination city of every order, filled in from the typed address where it is missing.
+
+    Orders without a city, and those whose address names another city than the stored one, are
+    written to the table ``destination_review`` of the lake for someone to look at."""
+    resolved = resolve_destinations(read_table(spark, source_dir, "order_head"), read_table(spark, source_dir, "city"))
+    published_table(resolved.filter("conflict or source = 'UNRESOLVED'"), source_dir, lake_dir, "destination_review", "source")
+    return resolved.drop("city", "state")
+
+
 def mirror_phase_events_incremental(spark: SparkSession, source_dir: str,
                                     lake_dir: str | None = None,
                                     max_days: int | None = None) -> DataFrame:
@@ -443,8 +476,8 @@ def mirror_phase_events_incremental(spark: SparkSession, source_dir: str,
 
 def _loaded_mirror(spark: SparkSession, source_dir: str, lake_dir: str | None,
                    max_days: int | None = None):
-    from freightlake.streaming.incremental import PhaseEventMirror
-    mirror = PhaseEventMirror(spark, f"{lake_root(spark, source_dir, lake_dir)}/phase_events_mirror")
+    from freightlake.streaming.incremental import DailyMirror
+    mirror = DailyMirror(spark, f"{lake_root(spark, source_dir, lake_dir)}/phase_events_mirror")
     mirror.load(read_table(spark, source_dir, "order_phase"), max_days=max_days)
     return mirror
 
@@ -461,3 +494,16 @@ def stream_current_phase(spark: SparkSession, source_dir: str,
     return run_current_phase_stream(spark, mirror.data_path,
                                     f"{lake_root(spark, source_dir, lake_dir)}/current_phase_stream",
                                     max_files_per_trigger=1000)
+
+
+def stream_stock_balance(spark: SparkSession, source_dir: str,
+                         lake_dir: str | None = None) -> DataFrame:
+    """Stream the stock movements and return the balance per item and warehouse.
+
+    The stream follows an append-only mirror of the movements, which is loaded first."""
+    from freightlake.streaming.incremental import DailyMirror
+    from freightlake.streaming.stock_balance import run_stock_balance_stream
+    root = lake_root(spark, source_dir, lake_dir)
+    mirror = DailyMirror(spark, f"{root}/stock_moves_mirror", "stock_move", "move_id", "moved_at", days_per_batch=1200)
+    mirror.load(read_table(spark, source_dir, "stock_move"))
+    return run_stock_balance_stream(spark, mirror.data_path, f"{root}/stock_balance_stream")

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from freightlake.operators import billing as B
 from freightlake.operators import facts as FX
 from freightlake.plans import reports
-from freightlake.plans.layers import lake_root
+from freightlake.plans.layers import published_table
 from freightlake.settings import DEFAULT
-from freightlake.sources import lake as L
 from freightlake.sources.tables import read_table, table_path
 
 
@@ -37,15 +36,6 @@ def _invoices(spark: SparkSession, source_dir: str) -> DataFrame:
     return _table(spark, source_dir, "storage_invoice").withColumnRenamed("billed_amount", "billed")
 
 
-def _written(frame: DataFrame, source_dir: str, lake_dir: str | None, name: str, partition: str) -> DataFrame:
-    """The frame as a newly published table of the lake, which replaces the one before it."""
-    spark = frame.sparkSession
-    root, run_id = lake_root(spark, source_dir, lake_dir), L.new_run_id()
-    L.write_observed(frame, L.run_path(root, name, run_id, name), partition_col=partition)
-    L.publish(spark, root, name, run_id, [name], {name: frame.schema})
-    return L.read_run(spark, root, name, run_id, name, frame.schema)
-
-
 def bill_storage(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each customer owes for storage a month, from the snapshots and the tariff in effect."""
     monthly = B.monthly_storage(read_table(spark, source_dir, "stock_snapshot"), read_table(spark, source_dir, "sku"))
@@ -68,7 +58,7 @@ def fact_storage_margin(spark: SparkSession, source_dir: str, lake_dir: str | No
         _table(spark, source_dir, "storage_invoice"),
         _parameter(spark, source_dir, "revenue_tax_rate", DEFAULT.revenue_tax_rate),
         _parameter(spark, source_dir, "cost_per_m3", DEFAULT.cost_per_m3))
-    return _written(fact, source_dir, lake_dir, "fact_storage_margin", "year")
+    return published_table(fact, source_dir, lake_dir, "fact_storage_margin", "year")
 
 
 def revenue_leakage(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -76,6 +66,6 @@ def revenue_leakage(spark: SparkSession, source_dir: str, lake_dir: str | None =
     freight = B.unbilled_freight(
         reports.rate_freight(spark, source_dir), read_table(spark, source_dir, "order_head"), read_table(spark, source_dir, "freight_invoice"))
     storage = B.unbilled_storage(bill_storage(spark, source_dir), _table(spark, source_dir, "storage_invoice"))
-    cases = _written(freight.unionByName(storage), source_dir, lake_dir, "unbilled_revenue", "kind")
+    cases = published_table(freight.unionByName(storage), source_dir, lake_dir, "unbilled_revenue", "kind")
     return cases.groupBy("customer_id", "kind").agg(
         F.count("*").alias("cases"), F.sum("amount").cast("decimal(38,2)").alias("amount"))

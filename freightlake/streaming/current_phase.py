@@ -10,8 +10,11 @@ batch after a failure changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from freightlake.functions.columns import phase_rank
 from freightlake.sources.schemas import SCHEMAS
@@ -43,14 +46,23 @@ def present(state: DataFrame) -> DataFrame:
 
 def run_current_phase_stream(spark: SparkSession, events_path: str, state_dir: str,
                              max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Process every event file available under ``events_path`` and return the table.
+    """Process every event file available under ``events_path`` and return the table."""
+    return present(merge_states(append_changes(
+        spark, events_path, SCHEMAS["order_phase"], phase_state, state_dir, max_files_per_trigger)))
+
+
+def append_changes(spark: SparkSession, events_path: str, schema: T.StructType,
+                   state: Callable[[DataFrame], DataFrame], state_dir: str,
+                   max_files_per_trigger: int | None) -> DataFrame:
+    """Stream the files not read yet through the aggregation ``state`` and return all rows
+    that it ever changed, with the number of their micro-batch as ``batch_id``.
 
     ``state_dir`` holds the stream's checkpoint and the appended changes; running again
     after new files arrive (or after a stop) resumes from the checkpoint.
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    reader = spark.readStream.schema(SCHEMAS["order_phase"])
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     jvm = spark.sparkContext._jvm
@@ -67,10 +79,9 @@ def run_current_phase_stream(spark: SparkSession, events_path: str, state_dir: s
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append")
          .partitionBy("batch_id").parquet(changes_path))
 
-    query = (phase_state(events).writeStream.outputMode("update")
+    query = (state(events).writeStream.outputMode("update")
              .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
              .foreachBatch(write_changes).trigger(availableNow=True).start())
     query.awaitTermination()
-    schema = phase_state(spark.createDataFrame([], SCHEMAS["order_phase"])).schema
-    changes = spark.read.schema(schema).parquet(changes_path)
-    return present(merge_states(changes))
+    changed = state(spark.createDataFrame([], schema)).withColumn("batch_id", F.lit(0).cast("long")).schema
+    return spark.read.schema(changed).parquet(changes_path)

@@ -1,7 +1,8 @@
-"""Incremental loads: the delivery change-feed merge and the daily phase-event mirror."""
+"""Incremental loads: the delivery change-feed merge and the daily mirrors of events."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,6 @@ from pyspark.sql import types as T
 
 from freightlake.sources.schemas import SCHEMAS
 
-# Mirrored phase events: the source columns plus the day of their batch.
-MIRROR_SCHEMA = T.StructType(SCHEMAS["order_phase"].fields
-                             + [T.StructField("batch_day", T.DateType(), True)])
-
 _MERGE_LOG = "batch_id string, bucket int, folder string, rows bigint, merged_at timestamp"
 _PROGRESS = "day date, run_id string, rows bigint, loaded_at timestamp, content string"
 
@@ -35,9 +32,14 @@ class DeliveryCurrent:
     current in one step. An older version never replaces a newer one, batch order and
     size do not matter, a batch already in the log is skipped, and a small batch costs
     in proportion to the buckets it touches, not to the whole table.
+
+    ``combine`` says what is kept of the stored rows and a batch; ``DataFrame.distinct``
+    keeps every version once.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64,
+                 combine: Callable[[DataFrame], DataFrame] = current_deliveries):
+        self.combine = combine
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = SCHEMAS["delivery"]
@@ -86,7 +88,7 @@ class DeliveryCurrent:
         if not touched:
             return 0
         stored = self._read(sorted(self._latest(touched).values()))
-        merged = current_deliveries(stored.unionByName(incoming.drop("bucket")))
+        merged = self.combine(stored.unionByName(incoming.drop("bucket")))
         folder = f"{self.root}/bucket_versions/{L.new_run_id()}"
         (merged.withColumn("bucket", self._bucket()).hint("rebalance", "bucket").write.mode("errorifexists")
          .option("compression", "zstd").partitionBy("bucket").parquet(folder))
@@ -98,13 +100,14 @@ class DeliveryCurrent:
 
 
 def replay_delivery_feed(spark: SparkSession, delivery: DataFrame, root: str,
-                         period: str = "year") -> DataFrame:
+                         period: str = "year",
+                         combine: Callable[[DataFrame], DataFrame] = current_deliveries) -> DataFrame:
     """Merge a stored change feed batch by batch, one batch per ``period`` of
     ``updated_at`` in ascending order, and return the current table.
 
     A period is skipped only while its rows are those merged before, by their number and
     the sum of their hashes; versions that reach it later are merged on the next run."""
-    table = DeliveryCurrent(spark, root)
+    table = DeliveryCurrent(spark, root, combine=combine)
     fmt = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}[period]
     content = F.sum(F.xxhash64(*[f.name for f in table.schema.fields]).cast("decimal(38,0)"))
     periods = (delivery.groupBy(F.date_format("updated_at", fmt).alias("key"))
@@ -119,8 +122,10 @@ def replay_delivery_feed(spark: SparkSession, delivery: DataFrame, root: str,
     return table.current()
 
 
-class PhaseEventMirror:
-    """Append-only lake mirror of phase events, loaded in daily batches of record time.
+class DailyMirror:
+    """Append-only lake mirror of a table of events, loaded in daily batches of record time.
+
+    ``key`` names the column that tells events apart and ``recorded`` that of their record time.
 
     A run loads the pending days in groups of ``days_per_batch``: events of those days that
     are not yet mirrored, each once, with the run's load instant and origin; then it
@@ -135,7 +140,10 @@ class PhaseEventMirror:
     """
 
     def __init__(self, spark: SparkSession, root: str, origin: str = "order_phase",
-                 days_per_batch: int = 120):
+                 key: str = "event_id", recorded: str = "recorded_at", days_per_batch: int = 120):
+        self.key, self.recorded = key, recorded
+        # The source columns and the day of the batch.
+        self.schema = T.StructType([*SCHEMAS[origin].fields, T.StructField("batch_day", T.DateType(), True)])
         self.spark = spark
         self.days_per_batch = days_per_batch
         self.root = root.rstrip("/")
@@ -158,21 +166,21 @@ class PhaseEventMirror:
         return {r["day"]: r["content"] for r in rows}
 
     def _mirrored(self, first: date, last: date) -> DataFrame:
-        schema = T.StructType(list(MIRROR_SCHEMA.fields))
+        schema = T.StructType(list(self.schema.fields))
         if not L.path_exists(self.spark, self.data_path):
-            return self.spark.createDataFrame([], schema).select("event_id")
+            return self.spark.createDataFrame([], schema).select(self.key)
         m = self.spark.read.schema(schema.add("batch_month", "string")).parquet(self.data_path)
         return m.filter(F.col("batch_month").between(f"{first:%Y-%m}", f"{last:%Y-%m}")
-                        & F.col("batch_day").between(F.lit(first), F.lit(last))).select("event_id")
+                        & F.col("batch_day").between(F.lit(first), F.lit(last))).select(self.key)
 
     def load(self, events: DataFrame, through: date | None = None,
              max_days: int | None = None) -> list[date]:
         """Load the pending days (at most ``max_days``, none after ``through``)."""
-        pending = events.withColumn("batch_day", F.to_date("recorded_at"))
+        pending = events.withColumn("batch_day", F.to_date(self.recorded))
         if through is not None:
             pending = pending.filter(F.col("batch_day") <= F.lit(through))
         content = F.concat_ws("/", F.count(F.lit(1)).cast("string"), F.sum(
-            F.xxhash64(*[f.name for f in SCHEMAS["order_phase"].fields]).cast("decimal(38,0)")).cast("string"))
+            F.xxhash64(*[f.name for f in SCHEMAS[self.origin].fields]).cast("decimal(38,0)")).cast("string"))
         loaded = self._loaded()
         found = {r["batch_day"]: r["content"] for r in pending.groupBy("batch_day")
                  .agg(content.alias("content")).orderBy("batch_day").collect()}
@@ -185,8 +193,8 @@ class PhaseEventMirror:
         run_id, days = L.new_run_id(), list(contents)
         batch = (pending.filter(F.col("batch_day").between(F.lit(days[0]), F.lit(days[-1]))
                                 & F.col("batch_day").isin(*days))
-                 .dropDuplicates(["event_id"])
-                 .join(self._mirrored(days[0], days[-1]), "event_id", "left_anti")
+                 .dropDuplicates([self.key])
+                 .join(self._mirrored(days[0], days[-1]), self.key, "left_anti")
                  .withColumns({"_loaded_at": F.lit(_utc_now()).cast("timestamp"),
                                "_origin": F.lit(self.origin),
                                "batch_month": F.date_format("batch_day", "yyyy-MM")}))
@@ -201,5 +209,5 @@ class PhaseEventMirror:
          .coalesce(1).write.mode("append").json(self._progress))
 
     def table(self) -> DataFrame:
-        cols = [f.name for f in MIRROR_SCHEMA.fields]
+        cols = [f.name for f in self.schema.fields]
         return self.spark.read.parquet(self.data_path).select(*cols)

@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from freightlake.session import SESSION_DEFAULTS
-from freightlake.sources.schemas import SOURCE_TABLES
 
 
 def data_root() -> str:
@@ -49,7 +48,7 @@ def duck_connection(source_dir: str):
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in SOURCE_TABLES:
+    for t in (f.removesuffix(".parquet") for f in os.listdir(source_dir) if f.endswith(".parquet")):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     return con
 

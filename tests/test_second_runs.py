@@ -8,12 +8,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from freightlake.operators.deliveries import current_deliveries
+from freightlake.operators.deliveries import current_deliveries, delivery_periods
 from freightlake.operators.phases import current_phase_by_history
 from freightlake.operators.rating import consolidate_manifests, rate_freight
 from freightlake.plans import layers as Y
 from freightlake.sources.tables import read_table
 from freightlake.sources.warehouse import ParquetWarehouse
+from freightlake.streaming.stock_balance import stock_balances
 from tests.compare import assert_same, spark_rows
 
 
@@ -32,11 +33,13 @@ def source_with(spark, source_dir, folder, **tables):
     (Y.merge_delivery_feed, "delivery", current_deliveries),
     (Y.mirror_phase_events_incremental, "order_phase", lambda e: e.dropDuplicates(["event_id"])),
     (Y.stream_current_phase, "order_phase", current_phase_by_history),
+    (Y.stream_stock_balance, "stock_move", stock_balances),
+    (Y.delivery_history, "delivery", lambda d: delivery_periods(d.distinct())),
 ])
 def test_rows_that_arrive_later_are_not_lost(spark, odd, scratch, job, table, expected):
     """First half of the rows of every period, then all of them."""
     whole = read_table(spark, odd, table)
-    half = source_with(spark, odd, f"{scratch}/half", **{table: whole.filter(F.xxhash64("order_id") % 2 == 0)})
+    half = source_with(spark, odd, f"{scratch}/half", **{table: whole.filter(F.xxhash64(F.coalesce("order_id", F.lit(0))) % 2 == 0)})
     half_rows = job(spark, half, f"{scratch}/lake").count()
     want = expected(whole)
     got = job(spark, odd, f"{scratch}/lake").select(*want.columns)

@@ -9,7 +9,7 @@ from freightlake.operators.deliveries import current_deliveries
 from freightlake.operators.phases import current_phase_by_history
 from freightlake.sources.tables import read_table
 from freightlake.streaming.current_phase import run_current_phase_stream
-from freightlake.streaming.incremental import DeliveryCurrent, PhaseEventMirror
+from freightlake.streaming.incremental import DeliveryCurrent, DailyMirror
 from tests.compare import assert_same, spark_rows
 
 
@@ -61,7 +61,7 @@ def test_delivery_merge_is_order_and_replay_independent(spark, odd, scratch):
 
 def test_event_mirror_resumes_without_duplicates(spark, odd, scratch):
     events = read_table(spark, odd, "order_phase")
-    mirror = PhaseEventMirror(spark, f"{scratch}/mirror")
+    mirror = DailyMirror(spark, f"{scratch}/mirror")
     mirror.load(events, max_days=5)
     mirror.load(events, max_days=40)
     mirror.load(events)
