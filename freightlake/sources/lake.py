@@ -156,9 +156,9 @@ def write_observed(df: DataFrame, path: str, metrics: dict | None = None,
 
     obs = Observation(f"write-{uuid.uuid4().hex}")
     wanted = {"rows": F.count(F.lit(1)), **(metrics or {})}
-    observed = df.observe(obs, *[c.alias(k) for k, c in wanted.items()])
-    if partition_col:
-        observed = observed.hint("rebalance", partition_col)
+    # Observed after the shuffle: the plan below an empty shuffle is dropped, metrics included.
+    dealt = df.hint("rebalance", partition_col) if partition_col else df
+    observed = dealt.observe(obs, *[c.alias(k) for k, c in wanted.items()])
     writer = observed.write.mode("errorifexists").option("compression", "zstd")
     if partition_col:
         writer = writer.partitionBy(partition_col)

@@ -1,5 +1,7 @@
 """Cities named by typed addresses; the addresses are made up for the test."""
 
+import pytest
+
 from freightlake.operators.addresses import resolve_destinations
 from freightlake.plans import layers
 
@@ -15,8 +17,11 @@ def test_typed_addresses(spark):
                      6: (1, "GIVEN", False), 7: none, 8: none}
 
 
-def test_orders_to_review_are_written(spark, odd, scratch):
-    resolved = layers.resolve_destination(spark, odd, scratch)
+@pytest.mark.parametrize("which", ["odd", "sf001"])
+def test_orders_to_review_are_written(spark, request, which, scratch):
+    """Also when there are none."""
+    resolved = layers.resolve_destination(spark, request.getfixturevalue(which), scratch)
     due = resolved.filter("conflict or source = 'UNRESOLVED'").count()
     run, tables = layers.L.current_run(spark, scratch, "destination_review")
-    assert layers.L.read_run(spark, scratch, "destination_review", run, tables[0]).count() == due
+    schema = layers.L.published_schemas(spark, scratch, "destination_review")[tables[0]]
+    assert layers.L.read_run(spark, scratch, "destination_review", run, tables[0], schema).count() == due

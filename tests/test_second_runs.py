@@ -39,12 +39,14 @@ def source_with(spark, source_dir, folder, **tables):
 def test_rows_that_arrive_later_are_not_lost(spark, odd, scratch, job, table, expected):
     """First half of the rows of every period, then all of them."""
     whole = read_table(spark, odd, table)
-    half = source_with(spark, odd, f"{scratch}/half", **{table: whole.filter(F.xxhash64(F.coalesce("order_id", F.lit(0))) % 2 == 0)})
-    half_rows = job(spark, half, f"{scratch}/lake").count()
+    split = F.coalesce("order_id", "sku_id") if "sku_id" in whole.columns else F.col("order_id")
+    half = source_with(spark, odd, f"{scratch}/half", **{table: whole.filter(F.xxhash64(split) % 2 == 0)})
     want = expected(whole)
+    half_rows = spark_rows(job(spark, half, f"{scratch}/lake").select(*want.columns))[1]
     got = job(spark, odd, f"{scratch}/lake").select(*want.columns)
-    assert half_rows < got.count()
-    assert_same(spark_rows(got)[1], spark_rows(want)[1])
+    wanted = spark_rows(want)[1]
+    assert half_rows != wanted
+    assert_same(spark_rows(got)[1], wanted)
 
 
 def test_an_empty_fact_can_be_read_and_published(spark, sf0001, scratch):
