@@ -51,7 +51,10 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows at repeated anchors. Those that an earlier document of the same batch has are settled here, as spans."""
+    """Windows at repeated anchors. Those that an earlier document of the same batch has are settled here, as spans.
+
+    All others go on, also those that the same document has again: an earlier document may be in another batch.
+    """
     for batch in batches:
         for part in text_groups(batch, "text"):
             part = part.take(pa.array(np.argsort(part.column("doc_id").to_numpy(), kind="stable")))
@@ -74,18 +77,18 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = np.empty(len(order), dtype=np.int64)
             first[order] = order[np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
             settled = doc[first] < doc
-            alone = first == np.arange(len(first))
+            left = ~settled
             # Neighbouring settled windows are one span, under a key of its own.
             s = np.flatnonzero(settled)
             head = np.r_[True, (doc[s][1:] != doc[s][:-1]) | (start[s][1:] != start[s][:-1] + 1)][:len(s)]
             last = np.r_[np.flatnonzero(head)[1:], len(s)] - 1 if len(s) else np.empty(0, np.int64)
             heads = s[head]
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.r_[key[alone], mix(doc[heads].view(np.uint64) + (start[heads].view(np.uint64) << np.uint64(40)))].view(np.int64)),
-                pa.array(np.r_[other[alone], np.zeros(len(heads), np.uint64)].view(np.int64)),
-                pa.array(np.r_[doc[alone], doc[heads]]),
-                pa.array(np.r_[start[alone], start[heads]], pa.int32()), pa.array(np.r_[start[alone], start[s[last]]], pa.int32()),
-                pa.array(np.r_[np.zeros(alone.sum(), bool), np.ones(len(heads), bool)]),
+                pa.array(np.r_[key[left], mix(doc[heads].view(np.uint64) + (start[heads].view(np.uint64) << np.uint64(40)))].view(np.int64)),
+                pa.array(np.r_[other[left], np.zeros(len(heads), np.uint64)].view(np.int64)),
+                pa.array(np.r_[doc[left], doc[heads]]),
+                pa.array(np.r_[start[left], start[heads]], pa.int32()), pa.array(np.r_[start[left], start[s[last]]], pa.int32()),
+                pa.array(np.r_[np.zeros(left.sum(), bool), np.ones(len(heads), bool)]),
             ], ["key", "other", "doc_id", "start", "last", "settled"])
 
 
