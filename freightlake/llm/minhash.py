@@ -5,14 +5,16 @@ twice: bands of them put similar sets into common buckets, and all of them, fold
 parities (an odd sketch), tell from the bits in which two bitmaps differ whether a pair of a bucket
 can be similar enough at all. What passes is compared on the full sets.
 
-With 26 bands of 5 samples, two sets at the similarity 0.85 meet in no bucket about once in four
-million pairs; more similar ones still more rarely.
+The number of bands follows from the similarity asked for, so that two sets that just reach it meet
+in no bucket about once in four million pairs (26 bands of 5 samples at 0.85, 39 at 0.80); more
+similar ones still more rarely.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +25,21 @@ from freightlake.llm.graph import connected_components
 from freightlake.llm.words import batch_words, mix, run_hashes, text_groups
 
 SHINGLE_WORDS = 5
-BANDS, BAND_SIZE = 26, 5
+BAND_SIZE = 5
+MISSED = 1 / 4_000_000
 SKETCH_LONGS = 8
-SAMPLES = BANDS * BAND_SIZE
 BLOCK_SHINGLES = 1 << 21
-_DRAW = np.random.Generator(np.random.PCG64(7)).integers(0, 2**32, (3, SAMPLES), dtype=np.uint32) | np.array([[0], [1], [1]], dtype=np.uint32)
+
+
+def band_count(percent: int) -> int:
+    """Bands with which a pair at this similarity shares no bucket in at most MISSED of all cases."""
+    return 1 if percent >= 100 else int(np.ceil(np.log(MISSED) / np.log1p(-(percent / 100) ** BAND_SIZE)))
+
+
+@cache
+def _draw(n: int) -> np.ndarray:
+    """Numbers that define n random permutations."""
+    return np.random.Generator(np.random.PCG64(7)).integers(0, 2**32, (3, n), dtype=np.uint32) | np.array([[0], [1], [1]], dtype=np.uint32)
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -35,26 +47,28 @@ def shingles(words: np.ndarray) -> np.ndarray:
     return np.unique(run_hashes(words, min(SHINGLE_WORDS, len(words)))) if len(words) else np.empty(0, dtype=np.uint64)
 
 
-def samples(values: np.ndarray) -> np.ndarray:
-    """The least value of a set under each of SAMPLES random permutations of 32-bit numbers."""
-    least = np.full(SAMPLES, 0xFFFFFFFF, dtype=np.uint32)
+def samples(values: np.ndarray, n: int) -> np.ndarray:
+    """The least value of a set under each of n random permutations of 32-bit numbers."""
+    draw = _draw(n)
+    least = np.full(n, 0xFFFFFFFF, dtype=np.uint32)
     for at in range(0, len(values), 1024):
-        x = values[at:at + 1024, None] ^ _DRAW[0]
-        x *= _DRAW[1]
+        x = values[at:at + 1024, None] ^ draw[0]
+        x *= draw[1]
         x ^= x >> np.uint32(15)
-        x *= _DRAW[2]
+        x *= draw[2]
         np.minimum(least, x.min(axis=0), out=least)
     return least
 
 
-def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Band keys (BANDS a set) and odd sketches (SKETCH_LONGS a set) as int64; a set must hold something."""
-    least = np.array([samples((s >> np.uint64(32)).astype(np.uint32)) for s in sets]).reshape(-1, SAMPLES)
-    marked = mix(least + (np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32)))
-    keys = mix(marked.reshape(-1, BANDS, BAND_SIZE).sum(axis=2, dtype=np.uint64))
+def signatures(sets: list[np.ndarray], bands: int) -> tuple[np.ndarray, np.ndarray]:
+    """Band keys (``bands`` a set) and odd sketches (SKETCH_LONGS a set) as int64; a set must hold something."""
+    n = bands * BAND_SIZE
+    least = np.array([samples((s >> np.uint64(32)).astype(np.uint32), n) for s in sets]).reshape(-1, n)
+    marked = mix(least + (np.arange(n, dtype=np.uint64) << np.uint64(32)))
+    keys = mix(marked.reshape(-1, bands, BAND_SIZE).sum(axis=2, dtype=np.uint64))
     bits = np.zeros((len(sets), 64 * SKETCH_LONGS), dtype=np.uint8)
     place = (marked % np.uint64(64 * SKETCH_LONGS)).astype(np.int64)
-    for i in range(SAMPLES):
+    for i in range(n):
         bits[np.arange(len(sets)), place[:, i]] ^= 1
     return keys.view(np.int64), np.packbits(bits, axis=1).view(np.int64)
 
@@ -62,13 +76,13 @@ def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def most_different_bits(percent: int) -> int:
     """Bits that the sketches of a pair at this similarity may differ in, but for one pair in millions.
 
-    Each sample that differs, about ``SAMPLES * (1 - similarity)`` of them, flips two bits at most.
+    Each of n samples that differs, about ``n * (1 - similarity)`` of them, flips two bits at most.
     """
-    apart = 1 - percent / 100
-    return int(np.ceil(2 * SAMPLES * apart + 2 * 5.5 * np.sqrt(SAMPLES * apart * (1 - apart)))) + 2
+    n, apart = band_count(percent) * BAND_SIZE, 1 - percent / 100
+    return int(np.ceil(2 * n * apart + 2 * 5.5 * np.sqrt(n * apart * (1 - apart)))) + 2
 
 
-def _signed(documents: DataFrame) -> DataFrame:
+def _signed(documents: DataFrame, n_bands: int) -> DataFrame:
     """doc_id, set_key (equal for equal sets), n_shingles, bands and sketch; the last two are null for empty sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +91,7 @@ def _signed(documents: DataFrame) -> DataFrame:
                 words, begins = batch_words(part.column("text").to_pylist(), lower=True)
                 sets = [shingles(words[a:b]) for a, b in zip(begins, begins[1:])]
                 full = [k for k, s in enumerate(sets) if len(s)]
-                keys, sketches = signatures([sets[k] for k in full])
+                keys, sketches = signatures([sets[k] for k in full], n_bands)
                 bands: list = [None] * len(sets)
                 odd: list = [None] * len(sets)
                 for k, own, sketch in zip(full, keys, sketches, strict=True):
@@ -137,7 +151,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     Classes that share buckets, directly or through others, form a group, and each group is compared
     in blocks of bounded size, a task for each pair of blocks, which returns only a tree of links.
     """
-    signed = _signed(documents).checkpoint()
+    signed = _signed(documents, band_count(percent)).checkpoint()
     classes = signed.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")).where("first_id is not null")
     buckets = classes.select("first_id", F.explode("bands").alias("bucket"))
