@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlake.llm import bpe, chat, embeddings, minhash, mixing, quality, scoring, secrets, simhash, substrings
+from freightlake.llm import bpe, centroids, chat, divergence, embeddings, minhash, mixing, quality, rules, scoring, secrets, simhash, substrings
 from freightlake.llm.neighbours import with_next_document
+from freightlake.llm.storage import saved
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -90,3 +91,20 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Conversations with their roles repaired at the least cost, rendered for training."""
     return chat.format_conversations(spark.read.parquet(f"{sf_dir}/conversations.parquet"))
+
+
+def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Measurements and failed rules of each document, and whether the policy for prose keeps it."""
+    ledger = saved(rules.rule_ledger(_documents(spark, sf_dir)), "rule-ledger")
+    return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", rules.rejected(rules.BASE).alias("base_failed"),
+                         (~rules.rejected(rules.PROSE)).alias("kept"), "n_lines", "n_capitals", "failures")
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The nearest of 40 centroids of each embedding after five rounds of k-means, with distances and inertia."""
+    return centroids.with_inertia(*centroids.cluster_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet")))
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each source is from every other of its language, and the terms that set it apart most."""
+    return divergence.audit_sources(_documents(spark, sf_dir))
