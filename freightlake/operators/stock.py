@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightlake.settings import DEFAULT
+
 
 def latest_snapshot(stock_snapshot: DataFrame) -> DataFrame:
     """Snapshot rows on the single greatest snapshot date of the whole table.
@@ -78,3 +82,57 @@ def stock_aging(stock_snapshot: DataFrame, receipt_line: DataFrame, sku: DataFra
         .select("sku_id", "band", F.col("owner_id").alias("customer_id"), "units",
                 (F.col("units") * F.col("unit_price")).cast("decimal(33,2)").alias("value"),
                 F.when(F.col("band") == "UNDER_3M", 0).otherwise(F.col("rate")).cast("decimal(12,4)").alias("surcharge_rate")))
+
+
+def stock_by_receipt(stock_snapshot: DataFrame, receipt_line: DataFrame) -> DataFrame:
+    """Receipt lines that the units on hand came with: the line's columns, ``units`` and ``counted_on``.
+
+    The oldest stock leaves first, so an item's latest balance lies in its newest lines, those with
+    the greatest ids first within a day. Days are matched before lines, so that lines are only
+    ordered within a day, however many an item has.
+    """
+    on_hand = latest_snapshot(stock_snapshot).groupBy("sku_id").agg(
+        F.sum("balance").cast("bigint").alias("balance"), F.max("snapshot_date").alias("counted_on")).filter("balance > 0")
+    lines = receipt_line.filter("quantity > 0").join(on_hand, "sku_id").filter("received_on <= counted_on")
+    before = (Window.unboundedPreceding, -1)
+    newer = Window.partitionBy("sku_id").orderBy(F.desc("received_on")).rowsBetween(*before)
+    days = (
+        lines.groupBy("sku_id", "received_on").agg(F.sum("quantity").alias("received"), F.first("balance").alias("balance"))
+        .select("sku_id", "received_on", (F.col("balance") - F.coalesce(F.sum("received").over(newer), F.lit(0))).alias("room"))
+        .filter("room > 0"))
+    in_day = Window.partitionBy("sku_id", "received_on").orderBy(F.desc("receipt_line_id")).rowsBetween(*before)
+    left = F.col("room") - F.coalesce(F.sum("quantity").over(in_day), F.lit(0))
+    return (lines.join(days, ["sku_id", "received_on"]).withColumn("units", F.least("quantity", left).cast("bigint"))
+            .filter("units > 0").select(*receipt_line.columns, "units", "counted_on"))
+
+
+def lots_on_hand(stock_snapshot: DataFrame, receipt_line: DataFrame, ceiling: date = DEFAULT.expiry_ceiling) -> DataFrame:
+    """Units on hand by item, lot and expiry date; a date beyond ``ceiling`` counts as none."""
+    plausible = F.when(F.col("expiry_date") <= F.lit(ceiling), F.col("expiry_date"))
+    return stock_by_receipt(stock_snapshot, receipt_line).groupBy("sku_id", "lot_code", plausible.alias("expiry_date")).agg(
+        F.sum("units").alias("units"), F.first("counted_on").alias("counted_on"))
+
+
+def expiring_stock(stock_snapshot: DataFrame, receipt_line: DataFrame, stock_move: DataFrame, sku: DataFrame, days: int = 180) -> DataFrame:
+    """Units on hand per lot, and how many will expire unsold at the item's pace of the last ``days`` days.
+
+    Lots leave by expiry date. Until a lot expires, the item ships at most its pace times the days that
+    are left, the lots before it included; what exceeds this is unsold. ``short`` is the units unsold
+    up to a lot: the most by which the lots so far ever exceeded what could ship.
+    """
+    lots = lots_on_hand(stock_snapshot, receipt_line)
+    counted = stock_snapshot.agg(F.max("snapshot_date").alias("counted_on"))  # one row
+    out = stock_move.filter("move_type = 'OUT'").join(
+        F.broadcast(counted), (F.col("moved_at") >= F.date_sub("counted_on", days)) & (F.col("moved_at") < F.col("counted_on")))
+    issued = out.groupBy("sku_id").agg((-F.sum("quantity")).alias("issued"))
+    so_far = Window.partitionBy("sku_id").orderBy(F.asc_nulls_last("expiry_date"), F.asc_nulls_last("lot_code"))
+    running = so_far.rowsBetween(Window.unboundedPreceding, 0)
+    could_ship = F.greatest(F.lit(0), F.floor(F.coalesce("issued", F.lit(0)) * F.date_diff("expiry_date", "counted_on") / days))
+    could_ship = F.when(F.col("expiry_date").isNotNull(), could_ship)
+    return (
+        lots.join(issued, "sku_id", "left").join(sku.select("sku_id", "unit_price"), "sku_id", "left")
+        .withColumn("excess", F.sum("units").over(running) - could_ship)
+        .withColumn("short", F.greatest(F.lit(0), F.max("excess").over(running)))
+        .withColumn("unsold", (F.col("short") - F.coalesce(F.lag("short").over(so_far), F.lit(0))).cast("bigint"))
+        .select("sku_id", "lot_code", "expiry_date", "units", (F.col("expiry_date") < F.col("counted_on")).alias("expired"), "unsold",
+                (F.col("unsold") * F.col("unit_price")).cast("decimal(33,2)").alias("unsold_value")))

@@ -84,16 +84,27 @@ def expiry_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_if(expiry < F.lit(DEFAULT.as_of)).alias("expired_lots"))
 
 
+def _lots_on_hand(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.lots_on_hand(read_table(spark, source_dir, "stock_snapshot"), _table(spark, source_dir, "receipt_line"))
+
+
 def fact_expiry(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lots with a plausible expiry: days left on the as-of date, and the item's latest balance and its value."""
+    """Lots with a plausible expiry: days left on the as-of date, units left of the lot, and the item's latest balance and its value."""
     balances = S.latest_snapshot_balance(read_table(spark, source_dir, "stock_snapshot"))
     prices = read_table(spark, source_dir, "sku").select("sku_id", "unit_price")
+    left = _lots_on_hand(spark, source_dir).groupBy("sku_id", "lot_code").agg(F.sum("units").alias("units_left"))
     return (
         _lots(spark, source_dir).filter(F.col("expiry_date") <= F.lit(DEFAULT.expiry_ceiling))
-        .join(balances, "sku_id", "left").join(prices, "sku_id", "left")
+        .join(balances, "sku_id", "left").join(prices, "sku_id", "left").join(left, ["sku_id", "lot_code"], "left")
         .select("sku_id", "lot_code", "expiry_date", F.date_diff("expiry_date", F.lit(DEFAULT.as_of)).alias("days_to_expiry"),
                 (F.col("expiry_date") < F.lit(DEFAULT.as_of)).alias("expired"), F.col("balance").alias("item_balance"),
-                (F.col("balance") * F.col("unit_price")).alias("item_value")))
+                (F.col("balance") * F.col("unit_price")).alias("item_value"), F.coalesce("units_left", F.lit(0)).alias("units_left")))
+
+
+def expiring_stock(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units on hand in each lot, and how many of them will expire unsold at the item's present pace."""
+    return S.expiring_stock(read_table(spark, source_dir, "stock_snapshot"), _table(spark, source_dir, "receipt_line"),
+                            read_table(spark, source_dir, "stock_move"), read_table(spark, source_dir, "sku"))
 
 
 def expired_in_stock(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -140,16 +151,14 @@ def inbound_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def expiry_and_stocktake_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lots by days to expiry with the quantity received in them and its value, and stock counts by status."""
-    received = _table(spark, source_dir, "receipt_line").groupBy("sku_id", "lot_code").agg(F.sum("quantity").alias("quantity"))
+    """Lots on hand by days to expiry with the units left in them and their value, and stock counts by status."""
     prices = read_table(spark, source_dir, "sku").select("sku_id", "unit_price")
     days = F.date_diff("expiry_date", F.lit(DEFAULT.as_of))
-    band = F.when(days < 0, "EXPIRED").when(days <= 30, "0-30").when(days <= 90, "31-90").when(days <= 180, "91-180").otherwise("OVER_180")
-    lots = (_lots(spark, source_dir).filter(F.col("expiry_date") <= F.lit(DEFAULT.expiry_ceiling))
-            .join(received, ["sku_id", "lot_code"]).join(prices, "sku_id", "left"))
+    band = F.when(days < 0, "EXPIRED").when(days <= 30, "0-30").when(days <= 90, "31-90").when(days <= 180, "91-180").when(days > 180, "OVER_180").otherwise("UNKNOWN")
+    lots = _lots_on_hand(spark, source_dir).join(prices, "sku_id", "left")
     counts = fact_stocktake(spark, source_dir).groupBy(F.col("status").alias("band")).agg(F.count("*").alias("n"))
     return lots.groupBy(band.alias("band")).agg(
-        F.count("*").alias("n"), F.sum("quantity").alias("quantity"), F.sum(F.col("quantity") * F.col("unit_price")).alias("value"),
+        F.count("*").alias("n"), F.sum("units").alias("quantity"), F.sum(F.col("units") * F.col("unit_price")).alias("value"),
     ).select(F.lit("lots_by_days_to_expiry").alias("measure"), "band", "n", "quantity", "value").unionByName(
         counts.withColumn("measure", F.lit("stocktakes_by_status")), allowMissingColumns=True)
 
