@@ -30,6 +30,7 @@ from freightlake.settings import DEFAULT, Settings
 from freightlake.sources import lake as L
 from freightlake.sources.schemas import SOURCE_TABLES
 from freightlake.sources.tables import read_table
+from freightlake.streaming.incremental import DailyMirror, DeliveryCurrent, replay_delivery_feed
 
 RAW, CLEAN, GOLD = "raw", "clean", "gold"
 
@@ -439,10 +440,7 @@ def merge_delivery_feed(spark: SparkSession, source_dir: str, lake_dir: str | No
                         period: str = "year") -> DataFrame:
     """Replay the delivery change feed into the current delivery table, one batch per
     period of ``updated_at``; already merged batches are skipped on a rerun."""
-    from freightlake.streaming.incremental import replay_delivery_feed
-    root = lake_root(spark, source_dir, lake_dir)
-    return replay_delivery_feed(spark, read_table(spark, source_dir, "delivery"),
-                                f"{root}/delivery_current", period)
+    return replay_delivery_feed(_delivery_table(spark, source_dir, lake_dir), read_table(spark, source_dir, "delivery"), period)
 
 
 def delivery_history(spark: SparkSession, source_dir: str, lake_dir: str | None = None,
@@ -450,11 +448,36 @@ def delivery_history(spark: SparkSession, source_dir: str, lake_dir: str | None
     """Periods of every order's delivery record: what was promised when, and what came of it.
 
     All versions are kept in a table of the lake, into which new and late ones are merged."""
-    from freightlake.streaming.incremental import replay_delivery_feed
-    versions = replay_delivery_feed(spark, read_table(spark, source_dir, "delivery"),
-                                    f"{lake_root(spark, source_dir, lake_dir)}/delivery_versions",
-                                    period, DataFrame.distinct)
-    return delivery_periods(versions)
+    versions = _delivery_table(spark, source_dir, lake_dir, every_version=True)
+    return delivery_periods(replay_delivery_feed(versions, read_table(spark, source_dir, "delivery"), period))
+
+
+def _delivery_table(spark: SparkSession, source_dir: str, lake_dir: str | None, every_version: bool = False) -> DeliveryCurrent:
+    root = lake_root(spark, source_dir, lake_dir)
+    if every_version:
+        return DeliveryCurrent(spark, f"{root}/delivery_versions", combine=DataFrame.distinct)
+    return DeliveryCurrent(spark, f"{root}/delivery_current")
+
+
+def compact_lake(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Compact the tables that are loaded in steps, after taking in what their sources have.
+
+    Returns (table, rows, files_before, files_after); files are those that a reader opens, the entry
+    of the commit log included."""
+    merge_delivery_feed(spark, source_dir, lake_dir)
+    delivery_history(spark, source_dir, lake_dir)
+    events = _loaded_mirror(spark, source_dir, lake_dir)
+    versions = _delivery_table(spark, source_dir, lake_dir, every_version=True)
+    tables = [("merge_delivery_feed", _delivery_table(spark, source_dir, lake_dir), DeliveryCurrent.current),
+              ("delivery_history", versions, lambda table: delivery_periods(table.current())),
+              ("mirror_phase_events_incremental", events, DailyMirror.table)]
+    rows = []
+    for name, table, read in tables:
+        before = len(read(table).inputFiles())
+        table.compact()
+        after = read(table)
+        rows.append((name, after.count(), before + 1, len(after.inputFiles()) + 1))
+    return spark.createDataFrame(rows, "table string, rows bigint, files_before bigint, files_after bigint")
 
 
 def resolve_destination(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -475,8 +498,7 @@ def mirror_phase_events_incremental(spark: SparkSession, source_dir: str,
 
 
 def _loaded_mirror(spark: SparkSession, source_dir: str, lake_dir: str | None,
-                   max_days: int | None = None):
-    from freightlake.streaming.incremental import DailyMirror
+                   max_days: int | None = None) -> DailyMirror:
     mirror = DailyMirror(spark, f"{lake_root(spark, source_dir, lake_dir)}/phase_events_mirror")
     mirror.load(read_table(spark, source_dir, "order_phase"), max_days=max_days)
     return mirror
@@ -501,7 +523,6 @@ def stream_stock_balance(spark: SparkSession, source_dir: str,
     """Stream the stock movements and return the balance per item and warehouse.
 
     The stream follows an append-only mirror of the movements, which is loaded first."""
-    from freightlake.streaming.incremental import DailyMirror
     from freightlake.streaming.stock_balance import run_stock_balance_stream
     root = lake_root(spark, source_dir, lake_dir)
     mirror = DailyMirror(spark, f"{root}/stock_moves_mirror", "stock_move", "move_id", "moved_at", days_per_batch=1200)

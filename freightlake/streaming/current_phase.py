@@ -68,6 +68,9 @@ def append_changes(spark: SparkSession, events_path: str, schema: T.StructType,
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(events_path)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    changed = state(spark.createDataFrame([], schema)).withColumn("batch_id", F.lit(0).cast("long")).schema
+    if not fs.exists(path):  # nothing has arrived yet
+        return spark.createDataFrame([], changed)
     if fs.isFile(path):
         # A table stored as a single file streams from its folder, filtered by name.
         reader = reader.option("pathGlobFilter", path.getName())
@@ -83,5 +86,6 @@ def append_changes(spark: SparkSession, events_path: str, schema: T.StructType,
              .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
              .foreachBatch(write_changes).trigger(availableNow=True).start())
     query.awaitTermination()
-    changed = state(spark.createDataFrame([], schema)).withColumn("batch_id", F.lit(0).cast("long")).schema
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(changes_path)):
+        return spark.createDataFrame([], changed)
     return spark.read.schema(changed).parquet(changes_path)

@@ -49,6 +49,25 @@ def test_rows_that_arrive_later_are_not_lost(spark, odd, scratch, job, table, ex
     assert_same(spark_rows(got)[1], wanted)
 
 
+@pytest.mark.parametrize("job, table", [
+    (Y.mirror_phase_events_incremental, "order_phase"), (Y.stream_current_phase, "order_phase"), (Y.stream_stock_balance, "stock_move")])
+def test_event_jobs_start_with_an_empty_source(spark, sf0001, scratch, job, table):
+    whole = read_table(spark, sf0001, table)
+    none = source_with(spark, sf0001, f"{scratch}/none", **{table: whole.limit(0)})
+    first = job(spark, none, f"{scratch}/lake")
+    assert first.count() == 0
+    then = job(spark, source_with(spark, sf0001, f"{scratch}/some", **{table: whole.limit(300)}), f"{scratch}/lake")
+    assert then.count() > 0 and then.schema == first.schema
+
+
+def test_compaction_keeps_every_table(spark, odd, scratch):
+    found = {r["table"]: r for r in Y.compact_lake(spark, odd, scratch).collect()}
+    for job in (Y.merge_delivery_feed, Y.delivery_history, Y.mirror_phase_events_incremental):
+        assert job(spark, odd, scratch).count() == found[job.__name__]["rows"]
+    again = {r["table"]: r for r in Y.compact_lake(spark, odd, scratch).collect()}
+    assert all(again[t]["files_before"] == again[t]["files_after"] == found[t]["files_after"] <= found[t]["files_before"] for t in found)
+
+
 def test_an_empty_fact_can_be_read_and_published(spark, sf0001, scratch):
     source = source_with(spark, sf0001, f"{scratch}/source", stock_move=read_table(spark, sf0001, "stock_move").limit(0))
     Y.build_gold(spark, source, f"{scratch}/lake")

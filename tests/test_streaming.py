@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from freightlake.operators.deliveries import current_deliveries
 from freightlake.operators.phases import current_phase_by_history
+from freightlake.sources.commits import CommitLog
 from freightlake.sources.tables import read_table
 from freightlake.streaming.current_phase import run_current_phase_stream
 from freightlake.streaming.incremental import DeliveryCurrent, DailyMirror
@@ -79,8 +80,49 @@ def test_small_batch_rewrites_only_touched_buckets(spark, odd, scratch):
     table = DeliveryCurrent(spark, f"{scratch}/current", buckets=16)
     table.merge(feed, "all")
     one = feed.filter(F.col("order_id") == feed.select(F.min("order_id")).first()[0])
-    before = table.current().count()
+    before, folders = table.current().count(), table.log.latest()[1]["folders"]
     table.merge(one, "one")
-    entries = [e for e in table._entries() if e["batch_id"] == "one"]
-    assert len(entries) == 1
+    after = table.log.latest()[1]["folders"]
+    assert sum(after[b] != folders[b] for b in after) == 1 and len(after) == 16
     assert table.current().count() == before
+    assert table.compact() and len(table.log.latest()[1]["folders"]) == 1  # far too many buckets for so few rows
+    assert table.current().count() == before and not table.compact()
+
+
+def test_merges_at_the_same_time_lose_no_row(spark, odd, scratch):
+    feed = read_table(spark, odd, "delivery")
+    part = lambda n: feed.filter(F.pmod("order_id", F.lit(3)) == n)
+    table, other = (DeliveryCurrent(spark, f"{scratch}/current", buckets=2) for _ in range(2))
+    table.merge(part(0), "first")
+    write, late = table._write, [part(2)]
+
+    def interrupted(*args):
+        written = write(*args)
+        if late:  # another merge ends while this one has written its rows but not recorded them
+            other.merge(late.pop(), "other")
+        return written
+
+    table._write = interrupted
+    table.merge(part(1), "second")
+    assert_same(spark_rows(table.current())[1], spark_rows(current_deliveries(feed))[1])
+    assert set(table.log.latest()[1]["batches"]) == {"first", "second", "other"}
+
+
+def test_a_number_has_one_entry(spark, scratch):
+    logs = [CommitLog(spark, f"{scratch}/commits") for _ in range(2)]
+    assert logs[0].latest() == (0, {})
+    for n in range(1, 12):
+        assert logs[n % 2].create(n, {"by": n}) and not logs[1 - n % 2].create(n, {"by": "late"})
+        assert logs[0].latest() == (n, {"by": n})
+
+
+def test_compacted_mirror_keeps_its_rows(spark, odd, scratch):
+    events = read_table(spark, odd, "order_phase")
+    mirror = DailyMirror(spark, f"{scratch}/mirror", days_per_batch=200)
+    mirror.load(events, max_days=900)
+    before, files = spark_rows(mirror.table())[1], len(mirror.table().inputFiles())
+    assert mirror.compact() and not mirror.compact()
+    assert spark_rows(mirror.table())[1] == before and len(mirror.table().inputFiles()) < files
+    mirror.load(events)
+    assert spark_rows(mirror.table().drop("batch_day"))[1] == spark_rows(events.dropDuplicates(["event_id"]))[1]
+    assert mirror._current().filter("_loaded_at is null").count() == 0 and mirror._current().select("_loaded_at").distinct().count() == 2
