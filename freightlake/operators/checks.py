@@ -204,38 +204,60 @@ SOURCE_BANDS: list[tuple] = [
 ]
 
 
+def delivery_metrics(order_head: DataFrame, delivery: DataFrame, start: date = DEFAULT.window_start,
+                     end: date = DEFAULT.window_end, worst_year: int = 2020, min_orders: int = 100) -> DataFrame:
+    """The metrics of the suite that depend on current deliveries, from one pass over them.
+
+    Orders are joined with their delivery once and counted per request year and customer; the
+    on-time rates, the worst customer, completed orders with a date and sentinel dates follow from
+    these counts.
+    """
+    current = current_deliveries(delivery).select("order_id", "promised_date", "delivered_at")
+    orders = order_head.select("order_id", "customer_id", "requested_at", "phase", F.lit(True).alias("known")).join(current, "order_id", "full")
+    day = F.to_date("delivered_at")
+    eligible = F.col("known") & F.col("promised_date").isNotNull() & in_window("delivered_at", start, end)
+    done = F.col("known") & F.col("phase").isin(*DELIVERED_PHASES)
+    counts = {
+        "eligible": eligible, "on_time": eligible & (day <= F.col("promised_date")), "done": done, "dated": done & day.isNotNull(),
+        "recorded": day.isNotNull(), "sentinel": (day <= F.lit(date(1900, 1, 1))) | (day >= F.lit(date(2030, 1, 1))),
+    }
+    per_customer = orders.groupBy(F.year("requested_at").alias("year"), "customer_id").agg(*[count_if(c).alias(n) for n, c in counts.items()])
+    rate = ratio("on_time", "eligible")
+    per_year = per_customer.groupBy("year").agg(
+        F.min(F.when((F.col("year") == worst_year) & (F.col("eligible") >= min_orders), rate)).alias("worst"), *[F.sum(n).alias(n) for n in counts])
+    otif = F.struct(F.lit("otif").alias("check"), F.col("year").cast("int").alias("year"), rate.alias("observed"))
+    scalar = lambda check, value: F.struct(F.lit(check).alias("check"), F.lit(None).cast("int").alias("year"), value.alias("observed"))
+    whole = per_year.agg(  # a row for each year at most
+        F.collect_list(F.when(F.col("eligible") > 0, otif)).alias("otif"), F.min("worst").alias("worst"), *[F.sum(n).alias(n) for n in counts])
+    return whole.select(F.inline(F.concat("otif", F.array(
+        scalar("worst_customer_otif", F.col("worst")), scalar("completed_with_date", ratio("dated", "done")),
+        scalar("sentinel_delivery_date", ratio("sentinel", "recorded"))))))
+
+
 def source_metrics(t: dict[str, DataFrame], settings=DEFAULT) -> DataFrame:
     """Every metric of the source suite as (check, year, observed)."""
-    s, e = settings.window_start, settings.window_end
     opm = orders_per_month(t["order_head"]).select(
         F.lit("orders_per_month").alias("check"), "year", F.col("mean_per_month").alias("observed"))
-    olv = order_line_volume(t["order_line"])
-    otif = otif_by_request_year(t["order_head"], t["delivery"], s, e).select(
-        F.lit("otif").alias("check"), "year", F.col("otif").alias("observed"))
+    olv = order_line_volume(t["order_line"]).select(F.expr(
+        "stack(2, 'lines_per_order', lines_per_order, 'total_lines', cast(lines as double)) as (check, observed)"))
     inc = phase_incidence(t["order_head"], t["order_phase"]).select(
-        F.concat(F.lit("phase_incidence_"), F.col("phase")).alias("check"),
-        F.lit(None).cast("int").alias("year"), F.col("share").alias("observed"))
-    defects = defect_rates(t["sku"], t["delivery"]).select(
-        "check", F.lit(None).cast("int").alias("year"), F.col("rate").alias("observed"))
+        F.concat(F.lit("phase_incidence_"), F.col("phase")).alias("check"), F.col("share").alias("observed"))
+    unpriced = t["sku"].agg(F.avg(F.col("unit_price").isNull().cast("double")).alias("unpriced"))
     parts = [
-        opm, otif, inc, defects,
-        scalar_metric(olv, "lines_per_order", "lines_per_order"),
-        scalar_metric(olv, "total_lines", "lines"),
-        scalar_metric(worst_customer_otif(t["order_head"], t["delivery"], start=s, end=e),
-                      "worst_customer_otif", "worst_otif"),
+        opm, delivery_metrics(t["order_head"], t["delivery"], settings.window_start, settings.window_end), inc, olv,
+        scalar_metric(unpriced, "unpriced_items", "unpriced"),
         scalar_metric(top_customer_share(t["order_head"]), "top_customer_share", "share"),
-        scalar_metric(completed_with_date(t["order_head"], t["delivery"]),
-                      "completed_with_date", "share"),
         scalar_metric(orders_without_lines(t["order_head"], t["order_line"]),
                       "orders_without_lines", "share"),
         scalar_metric(source_transport_margin(t["freight_invoice"], t["cost_entry"],
                                               settings.revenue_tax_rate),
                       "transport_margin", "ratio"),
     ]
-    out = parts[0].select("check", F.col("year").cast("int"), F.col("observed").cast("double"))
-    for p in parts[1:]:
-        out = out.unionByName(p.select("check", F.col("year").cast("int"),
-                                       F.col("observed").cast("double")))
+    out = None
+    for p in parts:
+        year = F.col("year") if "year" in p.columns else F.lit(None)
+        rows = p.select("check", year.cast("int").alias("year"), F.col("observed").cast("double"))
+        out = rows if out is None else out.unionByName(rows)
     return out
 
 

@@ -261,33 +261,51 @@ def cost_by_category(cost_entry: DataFrame) -> DataFrame:
 def constraint_audit(tables: Mapping[str, DataFrame], constraints=CONSTRAINTS) -> DataFrame:
     """Violations of every declared not-null, key, unique, foreign-key and domain rule.
 
-    One aggregate per table for the row-level rules, one grouped count per key, and one
-    anti-join per foreign key. Output: (table, constraint, kind, n).
+    One aggregate per table covers its row-level rules. A key that other tables refer to is counted
+    together with all references to it, in one grouped pass that gives its excess rows and the
+    orphans of every foreign key. The audit is a single statement, so it is analysed once.
+    Output: (table, constraint, kind, n).
     """
+    references: dict[tuple[str, str], list[tuple[str, str]]] = {}
+    for name, rules in constraints.items():
+        for column, parent, parent_column in rules.foreign_keys:
+            references.setdefault((parent, parent_column), []).append((name, column))
     parts = []
+
+    def add(found: list[tuple[str, str]], source: str) -> None:
+        """Rows of a one-row query whose columns n0, n1, ... belong to (table, constraint)."""
+        rows = ", ".join(f"'{table}', '{constraint}', cast(n{i} as bigint)" for i, (table, constraint) in enumerate(found))
+        parts.append(f"select stack({len(found)}, {rows}) as (table, constraint, n) from ({source})")
+
     for name, rules in constraints.items():
-        df = tables[name]
-        row_checks = [count_if(F.col(c).isNull()).alias(f"not_null({c})") for c in rules.not_null]
-        row_checks += [count_if(~F.col(c).isin(*values)).alias(f"domain({c})")
-                       for c, values in rules.domains]
+        checks = {f"not_null({c})": f"{c} is null" for c in rules.not_null}
+        checks |= {f"domain({c})": f"{c} not in ({', '.join(map(repr, values))})" for c, values in rules.domains}
+        if checks:
+            counts = ", ".join(f"count_if({condition}) as n{i}" for i, condition in enumerate(checks.values()))
+            add([(name, c) for c in checks], f"select {counts} from {{{name}}}")
         for keys in ([rules.primary_key] if rules.primary_key else []) + list(rules.unique):
-            label = ("primary_key" if keys == rules.primary_key else "unique") + f"({','.join(keys)})"
-            excess = df.groupBy(*keys).count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias(label))
-            parts.append(as_rows(excess, [label], label="constraint").withColumn("table", F.lit(name)))
-        if row_checks:
-            one = df.agg(*row_checks)
-            labels = [c for c in one.columns]
-            parts.append(as_rows(one, labels, label="constraint")
-                         .withColumn("table", F.lit(name)))
-        for col, parent, parent_col in rules.foreign_keys:
-            n = orphans(df, tables[parent], col, parent_col).agg(
-                F.count(F.lit(1)).alias(f"foreign_key({col}->{parent}.{parent_col})"))
-            parts.append(as_rows(n, n.columns, label="constraint").withColumn("table", F.lit(name)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("table", "constraint",
-                      F.regexp_extract("constraint", r"^([a-z_]+)\(", 1).alias("kind"), "n")
+            columns = ",".join(keys)
+            own = (name, ("primary_key" if keys == rules.primary_key else "unique") + f"({columns})")
+            if children := references.pop((name, columns), []):
+                add([own, *[(child, f"foreign_key({c}->{name}.{columns})") for child, c in children]], _key_use(name, columns, children))
+            else:
+                add([own], f"select coalesce(sum(n - 1), 0) as n0 from (select count(*) as n from {{{name}}} group by {columns})")
+    if references:
+        raise ValueError(f"foreign keys must refer to declared keys: {references}")
+    audit = next(iter(tables.values())).sparkSession.sql(" union all ".join(parts), **{name: tables[name] for name in constraints})
+    return audit.select("table", "constraint", F.regexp_extract("constraint", r"^([a-z_]+)\(", 1).alias("kind"), "n")
+
+
+def _key_use(parent: str, key: str, children: list[tuple[str, str]]) -> str:
+    """One row: n0, the parent's rows beyond one for each key, and n1, n2, ..., each child's rows without a parent.
+
+    Keys and references are counted within the tasks first, so a key that many rows refer to is
+    shuffled as a few counts."""
+    uses = [f"select {key} as key, 0 as place from {{{parent}}}"]
+    uses += [f"select {column}, {i} from {{{child}}} where {column} is not null" for i, (child, column) in enumerate(children, 1)]
+    counts = ", ".join(f"count_if(place = {i}) as u{i}" for i in range(len(uses)))
+    orphans = ", ".join(f"coalesce(sum(if(u0 = 0, u{i}, 0)), 0) as n{i}" for i in range(1, len(uses)))
+    return f"select coalesce(sum(greatest(u0 - 1, 0)), 0) as n0, {orphans} from (select {counts} from ({' union all '.join(uses)}) group by key)"
 
 
 # Data-quality findings of the raw layer: (code, finding, action).

@@ -126,35 +126,28 @@ def consolidate_manifests(order_head: DataFrame, capacity: int = 22,
                     (F.floor((pos - 1) / capacity) + 1).cast("int").alias("manifest_seq")))
 
 
-def promised_date(order_head: DataFrame, city: DataFrame,
-                  handling_sla: DataFrame | None = None, transit_sla: DataFrame | None = None,
-                  default_handling_days: int = 1, default_transit_days: int = 4,
-                  cutoff_hour: int = 12, buffer_days: int = 2) -> DataFrame:
+def promised_date(order_head: DataFrame, city: DataFrame, handling: DataFrame, transit: DataFrame,
+                  default_days: tuple[int, int] = (1, 2), default_cutoff: int = 12,
+                  default_transit_days: int = 4, buffer_days: int = 2) -> DataFrame:
     """Customer promise and internal deadline of each order.
 
-    promise = request date + the customer's handling days (+1 when the request hour is
-    after the cut-off) + transit days of (state, mode) + buffer; modes other than
+    promise = request date + the customer's handling days, which depend on whether the request hour
+    is past its cut-off, + transit days of (state, mode) + buffer; modes other than
     ROAD_FTL and AIR use the ROAD_LTL transit. The internal deadline is a day earlier.
-    ``handling_sla`` holds (customer_id, handling_days); ``transit_sla`` holds (state,
-    mode, transit_days). Both are small service-level tables and are broadcast.
+    ``handling`` holds (customer_id, cutoff_hour, days_before_cutoff, days_after_cutoff), ``transit``
+    (state, mode, transit_days). Agreed levels have a fixed size and are broadcast; of several for
+    one key the greatest counts.
     """
     states = city.select(F.col("city_id").alias("dest_city_id"), "state")
+    agreed = handling.groupBy("customer_id").agg(F.max(F.struct("days_after_cutoff", "days_before_cutoff", "cutoff_hour")).alias("agreed"))
+    routes = transit.groupBy("state", F.col("mode").alias("_transit_mode")).agg(F.max("transit_days").alias("transit_days"))
     transit_mode = F.when(F.col("mode").isin("ROAD_FTL", "AIR"), F.col("mode")).otherwise("ROAD_LTL")
-    o = (order_head.select("order_id", "customer_id", "dest_city_id", "mode", "requested_at")
-         .join(F.broadcast(states), "dest_city_id", "left")
-         .withColumn("_transit_mode", transit_mode))
-    if handling_sla is not None:
-        o = o.join(F.broadcast(handling_sla.select("customer_id", "handling_days")),
-                   "customer_id", "left")
-    else:
-        o = o.withColumn("handling_days", F.lit(None).cast("int"))
-    if transit_sla is not None:
-        t = transit_sla.select("state", F.col("mode").alias("_transit_mode"), "transit_days")
-        o = o.join(F.broadcast(t), ["state", "_transit_mode"], "left")
-    else:
-        o = o.withColumn("transit_days", F.lit(None).cast("int"))
-    days = (F.coalesce("handling_days", F.lit(default_handling_days))
-            + F.when(F.hour("requested_at") > cutoff_hour, 1).otherwise(0)
+    o = (order_head.select("order_id", "customer_id", "dest_city_id", "requested_at", transit_mode.alias("_transit_mode"))
+         .join(F.broadcast(states), "dest_city_id", "left").join(F.broadcast(agreed), "customer_id", "left")
+         .join(F.broadcast(routes), ["state", "_transit_mode"], "left"))
+    late = F.hour("requested_at") > F.coalesce("agreed.cutoff_hour", F.lit(default_cutoff))
+    days = (F.when(late, F.coalesce("agreed.days_after_cutoff", F.lit(default_days[1])))
+            .otherwise(F.coalesce("agreed.days_before_cutoff", F.lit(default_days[0])))
             + F.coalesce("transit_days", F.lit(default_transit_days)) + buffer_days)
     promise = F.date_add(F.to_date("requested_at"), days.cast("int"))
     return o.select("order_id", promise.alias("promised_date"),
@@ -172,14 +165,13 @@ def current_stock_position(stock_snapshot: DataFrame, as_of: date = DEFAULT.as_o
                        F.round(F.col("balance") * _dec(quota_share), 0).cast("int").alias("in_quota"))
 
 
-def derive_stock_movements(order_line: DataFrame, order_head: DataFrame,
-                           order_phase: DataFrame, stocking_items: DataFrame,
-                           receipts: DataFrame | None = None) -> DataFrame:
+def derive_stock_movements(order_line: DataFrame, order_head: DataFrame, order_phase: DataFrame,
+                           stocking_items: DataFrame, receipt_line: DataFrame, appointment: DataFrame) -> DataFrame:
     """Stock ledger implied by the flows.
 
-    One negative movement per order line of a stocked item at the order's earliest
-    dispatch-dock entry; when ``receipts`` (receipt_id, sku_id, warehouse_id, quantity,
-    arrived_at) are given, one positive movement per receipt line at arrival.
+    One negative movement per order line of a stocked item at the order's earliest dispatch-dock
+    entry, and one positive movement per receipt line when its truck arrived, or on the day of
+    receipt where no arrival is known.
     """
     dispatch = (order_phase.filter(F.col("phase") == "DSP").groupBy("order_id")
                 .agg(F.min("entered_at").alias("moved_at")))
@@ -191,13 +183,12 @@ def derive_stock_movements(order_line: DataFrame, order_head: DataFrame,
                        (-F.col("quantity")).cast("int").alias("quantity"), "moved_at",
                        "order_id", F.lit(None).cast("bigint").alias("receipt_id"),
                        F.col("line_id").alias("source_line_id"))
-    if receipts is None:
-        return out
-    ins = receipts.select(F.lit("IN").alias("move_type"), "sku_id",
-                          F.col("quantity").cast("int"), F.col("arrived_at").alias("moved_at"),
-                          F.lit(None).cast("bigint").alias("order_id"), "receipt_id",
-                          F.lit(None).cast("bigint").alias("source_line_id"))
-    return out.unionByName(ins)
+    arrivals = appointment.select("appointment_id", F.col("arrived_at").cast("timestamp_ntz").alias("arrived_at"))
+    received = receipt_line.join(arrivals, "appointment_id", "left").select(
+        F.lit("IN").alias("move_type"), "sku_id", F.col("quantity").cast("int").alias("quantity"),
+        F.coalesce("arrived_at", F.col("received_on").cast("timestamp_ntz")).alias("moved_at"),
+        F.lit(None).cast("bigint").alias("order_id"), "receipt_id", F.col("receipt_line_id").alias("source_line_id"))
+    return out.unionByName(received)
 
 
 # Commercial region of each geographic region outside São Paulo state.

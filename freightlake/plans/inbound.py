@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightlake.functions.columns import date_key
 from freightlake.operators import conform as C
 from freightlake.operators import dimensions as D
 from freightlake.operators import facts as FX
@@ -31,7 +32,7 @@ def _lots(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_appointment(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Inbound trucks: minutes late (early is negative), what became of the booking, and the value received."""
+    """Inbound trucks: what was booked, minutes late (early is negative), what became of the booking, and the value received."""
     received = (
         _table(spark, source_dir, "receipt_line").select("appointment_id", "sku_id", "quantity")
         .join(read_table(spark, source_dir, "sku").select("sku_id", "unit_price"), "sku_id", "left")
@@ -39,10 +40,11 @@ def fact_appointment(spark: SparkSession, source_dir: str) -> DataFrame:
     late = (F.unix_timestamp("arrived_at") - F.unix_timestamp("expected_at")) / 60
     return (
         _table(spark, source_dir, "appointment").filter("kind = 'INBOUND'").join(received, "appointment_id", "left")
-        .select("appointment_id", "customer_id", "warehouse_id", "supplier", "vehicle_type", "booked_at", late.alias("minutes_late"),
-                F.col("arrived_at").isNotNull().alias("arrived"), (F.col("status") == "NO_SHOW").alias("no_show"),
+        .select("appointment_id", "customer_id", "warehouse_id", "supplier", "vehicle_type", "booked_at",
+                date_key("booked_at").alias("booked_key"), date_key("expected_at").alias("expected_key"), date_key("arrived_at").alias("arrived_key"),
+                late.alias("minutes_late"), F.col("arrived_at").isNotNull().alias("arrived"), (F.col("status") == "NO_SHOW").alias("no_show"),
                 F.col("cancelled_at").isNotNull().alias("cancelled"), (F.coalesce(F.size("incidents"), F.lit(0)) > 0).alias("incident"),
-                "received_value", F.year("booked_at").alias("year")))
+                "web_booked", "gross_weight_kg", "cubed_weight_kg", "packages", F.col("m3").alias("booked_m3"), "received_value", F.year("booked_at").alias("year")))
 
 
 def no_show_rate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,7 +59,8 @@ def fact_receiving(spark: SparkSession, source_dir: str) -> DataFrame:
     """Receipt lines with their value at the catalogue price, volume, and days to receipt and to quota release."""
     items = read_table(spark, source_dir, "sku").select("sku_id", "owner_id", "unit_price", D.unit_m3().alias("unit_m3"))
     return _table(spark, source_dir, "receipt_line").join(items, "sku_id", "left").select(
-        "receipt_line_id", "receipt_id", "appointment_id", "sku_id", F.col("owner_id").alias("customer_id"), "warehouse_id", "quantity",
+        "receipt_line_id", "receipt_id", "appointment_id", "sku_id", F.col("owner_id").alias("customer_id"), "warehouse_id",
+        date_key("transported_on").alias("transported_key"), date_key("received_on").alias("received_key"), "quantity",
         (F.col("quantity") * F.col("unit_price")).alias("value"), (F.col("quantity") * F.col("unit_m3")).alias("m3"),
         F.date_diff("received_on", "transported_on").alias("days_to_receipt"),
         F.date_diff("quota_released_on", "received_on").alias("days_to_release"), F.year("received_on").alias("year"))
@@ -68,7 +71,7 @@ def fact_stocktake(spark: SparkSession, source_dir: str) -> DataFrame:
     days = (F.unix_timestamp("finished_at") - F.unix_timestamp("started_at")) / 86400
     return _table(spark, source_dir, "appointment").filter("kind = 'STOCKTAKE'").select(
         "appointment_id", "warehouse_id", F.to_date("started_at").alias("started_on"), days.alias("duration_days"), "status",
-        (F.col("status") == "DONE").alias("completed"))
+        (F.col("status") == "DONE").alias("completed"), date_key("started_at").alias("started_key"), F.year("started_at").alias("year"))
 
 
 def quarantine_expiry_date(spark: SparkSession, source_dir: str) -> DataFrame:

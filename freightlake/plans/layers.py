@@ -30,6 +30,7 @@ from freightlake.settings import DEFAULT, Settings
 from freightlake.sources import lake as L
 from freightlake.sources.schemas import SOURCE_TABLES
 from freightlake.sources.tables import read_table
+from freightlake.sources.warehouse import ParquetWarehouse, in_years
 from freightlake.streaming.incremental import DailyMirror, DeliveryCurrent, replay_delivery_feed
 
 RAW, CLEAN, GOLD = "raw", "clean", "gold"
@@ -98,7 +99,8 @@ def mirror_sources(spark: SparkSession, source_dir: str, lake_dir: str | None =
                                        "matched boolean")
 
 
-def _layer(spark: SparkSession, root: str, layer: str) -> dict[str, DataFrame] | None:
+def stored_layer(spark: SparkSession, root: str, layer: str) -> dict[str, DataFrame] | None:
+    """Tables of the current run of a layer, or None before its first."""
     cur = L.current_run(spark, root, layer)
     if cur is None:
         return None
@@ -110,10 +112,10 @@ def _layer(spark: SparkSession, root: str, layer: str) -> dict[str, DataFrame] |
 def raw_layer(spark: SparkSession, source_dir: str, lake_dir: str | None = None
               ) -> dict[str, DataFrame]:
     root = lake_root(spark, source_dir, lake_dir)
-    layer = _layer(spark, root, RAW)
+    layer = stored_layer(spark, root, RAW)
     if layer is None:
         mirror_sources(spark, source_dir, lake_dir)
-        layer = _layer(spark, root, RAW)
+        layer = stored_layer(spark, root, RAW)
     return layer
 
 
@@ -178,10 +180,10 @@ def conform_silver(spark: SparkSession, source_dir: str, lake_dir: str | None =
 def clean_layer(spark: SparkSession, source_dir: str, lake_dir: str | None = None,
                 settings: Settings = DEFAULT) -> Cleaned:
     root = lake_root(spark, source_dir, lake_dir)
-    layer = _layer(spark, root, CLEAN)
+    layer = stored_layer(spark, root, CLEAN)
     if layer is None:
         conform_silver(spark, source_dir, lake_dir, settings=settings)
-        layer = _layer(spark, root, CLEAN)
+        layer = stored_layer(spark, root, CLEAN)
     return Cleaned(layer, settings, already_clean=True)
 
 
@@ -201,7 +203,7 @@ def build_gold(spark: SparkSession, source_dir: str, lake_dir: str | None = None
     root = lake_root(spark, source_dir, lake_dir)
     star = Star(spark, clean_layer(spark, source_dir, lake_dir, settings))
     run_id, started = L.new_run_id(), time.time()
-    earlier = _layer(spark, root, GOLD)
+    earlier = stored_layer(spark, root, GOLD)
     if earlier:  # fact years published before keep pointing at the same vehicle types
         star.__dict__["dim_vehicle"] = dim_vehicle(star.c["manifest_order"], earlier["dim_vehicle"])
 
@@ -234,10 +236,10 @@ def build_gold(spark: SparkSession, source_dir: str, lake_dir: str | None = None
 def gold_layer(spark: SparkSession, source_dir: str, lake_dir: str | None = None,
                settings: Settings = DEFAULT) -> dict[str, DataFrame]:
     root = lake_root(spark, source_dir, lake_dir)
-    layer = _layer(spark, root, GOLD)
+    layer = stored_layer(spark, root, GOLD)
     if layer is None:
         build_gold(spark, source_dir, lake_dir, settings)
-        layer = _layer(spark, root, GOLD)
+        layer = stored_layer(spark, root, GOLD)
     return layer
 
 
@@ -343,42 +345,43 @@ def publish_warehouse(spark: SparkSession, source_dir: str, years: list[int] | N
                       resume_load: str | None = None) -> DataFrame:
     """Publish the current gold run: dimensions whole, the selected fact years swapped in.
 
-    Years default to every year present in the lake or the warehouse; a selected year that
-    has left the lake is emptied there. With ``resume_load`` the facts
+    Years default to those of the lake; all others stay as they are in the warehouse. A year that is
+    named but has left the lake is emptied there. With ``resume_load`` the facts
     and years that load already swapped in are skipped, so a stopped load resumes with
-    the unfinished ones. Returns (fact, year, lake_rows, target_rows, matched) and fails
-    on any mismatch.
+    the unfinished ones. Returns (fact, year, lake_rows, target_rows, matched) for the years
+    that the lake has and fails on any mismatch.
     """
-    from freightlake.sources.warehouse import ParquetWarehouse
-
     root = lake_root(spark, source_dir, lake_dir)
     gold = gold_layer(spark, source_dir, lake_dir)
+    return swap_in_years(spark, root, target_dir, {n: gold[n] for n in DIMENSIONS}, {n: gold[n] for n in FACTS},
+                         years, resume_load, empty_missing=True)
+
+
+def swap_in_years(spark: SparkSession, root: str, target_dir: str | None, dimensions: dict[str, DataFrame],
+                  facts: dict[str, DataFrame], years: list[int] | None, resume_load: str | None = None,
+                  empty_missing: bool = False) -> DataFrame:
+    """Replace dimensions and the selected years of facts in the warehouse and reconcile the rows.
+
+    A selected year that a fact lacks is left alone, or emptied if ``empty_missing`` is set."""
     wh = ParquetWarehouse(spark, target_dir or f"{root}/warehouse")
     load_id, started = resume_load or L.new_run_id(), time.time()
-    done = wh.loaded(load_id) if resume_load else set()
-    for name in DIMENSIONS:
-        wh.replace_dimension(name, gold[name], L.new_run_id())
-    rows = []
-    for fact in FACTS:
-        df = gold[fact]
-        lake_counts = {r["year"]: r["n"] for r in df.groupBy("year")
-                       .agg(F.count(F.lit(1)).alias("n")).collect() if r["year"] is not None}
-        chosen = sorted(y for y in {*lake_counts, *wh.years(fact)} if years is None or y in set(years))
-        todo = [y for y in chosen if (fact, y) not in done]
-        if kept := [y for y in todo if y in lake_counts]:
-            wh.replace_years(fact, df, kept, load_id)
-        if gone := [y for y in todo if y not in lake_counts]:
+    for name, df in dimensions.items():
+        wh.replace_dimension(name, df, load_id)
+    rows, emptied = [], {}
+    for fact, df in facts.items():
+        counts = lambda rows: {r["year"]: r["count"] for r in rows.groupBy("year").count().collect()}
+        lake = {y: n for y, n in counts(df).items() if years is None or y in years}
+        done = wh.loaded(fact, load_id) if resume_load else set()
+        if todo := [y for y in lake if y not in done]:
+            wh.replace_years(fact, df, todo, load_id)
+        if empty_missing and (gone := [y for y in years or () if y not in lake and y in wh.years(fact)]):
             wh.empty_years(fact, gone, load_id)
-        target = wh.read_fact(fact, df.schema).filter(F.col("year").isin(*chosen))
-        target_counts = {r["year"]: r["n"] for r in target.groupBy("year")
-                         .agg(F.count(F.lit(1)).alias("n")).collect()}
-        for y in chosen:
-            t = int(target_counts.get(y, 0))
-            n = int(lake_counts.get(y, 0))
-            rows.append((fact, int(y), n, t, t == n))
+            emptied[fact] = gone
+        target = counts(wh.read_fact(fact, df.schema).filter(in_years(lake)))
+        rows += [(fact, y, lake[y], target.get(y, 0), lake[y] == target.get(y, 0)) for y in sorted(lake, key=lambda y: (y is None, y))]
     ok = all(r[4] for r in rows)
     L.append_manifest(spark, root, "publish", {
-        "load_id": load_id, "seconds": round(time.time() - started, 3), "years": years,
+        "load_id": load_id, "seconds": round(time.time() - started, 3), "years": years, "emptied": emptied,
         "rows": {f"{r[0]}/{r[1]}": r[3] for r in rows}, "passed": ok})
     if not ok:
         raise StageFailed(f"publish {load_id}: {[r for r in rows if not r[4]]}")

@@ -20,7 +20,7 @@ from freightlake.operators import stock as S
 from freightlake.operators.deliveries import quarantine_delivery_date as _quarantine_delivery
 from freightlake.plans.star import Star
 from freightlake.settings import DEFAULT
-from freightlake.sources.tables import Sources
+from freightlake.sources.tables import Sources, table_path
 
 
 def _src(spark: SparkSession, source_dir: str) -> Sources:
@@ -511,9 +511,9 @@ def consolidate_manifests(spark: SparkSession, source_dir: str, capacity: int =
 
 
 def promised_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer promise and internal deadline from service levels and the cut-off hour."""
-    s = _src(spark, source_dir)
-    return R.promised_date(s.order_head, s.city)
+    """Customer promise and internal deadline from the agreed service levels and cut-off hours."""
+    s, agreed = _src(spark, source_dir), spark.read.parquet(table_path(source_dir, "setting"))
+    return R.promised_date(s.order_head, s.city, agreed.filter("kind = 'HANDLING_SLA'"), agreed.filter("kind = 'TRANSIT_SLA'"))
 
 
 def current_stock_position(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -522,10 +522,11 @@ def current_stock_position(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def derive_stock_movements(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Outbound ledger implied by orders of items that are stocked (have snapshots)."""
+    """Ledger implied by receipts and by orders of items that are stocked (have snapshots)."""
     s = _src(spark, source_dir)
     stocked = s.stock_snapshot.select("sku_id").distinct()
-    return R.derive_stock_movements(s.order_line, s.order_head, s.order_phase, stocked)
+    return R.derive_stock_movements(s.order_line, s.order_head, s.order_phase, stocked, *[
+        spark.read.parquet(table_path(source_dir, name)) for name in ("receipt_line", "appointment")])
 
 
 def findings_catalog(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -47,18 +47,25 @@ def fact_storage_billing(spark: SparkSession, source_dir: str) -> DataFrame:
     return B.fact_storage_billing(_invoices(spark, source_dir), _tariffs(spark, source_dir))
 
 
+def _rates(spark: SparkSession, source_dir: str) -> tuple[Decimal, Decimal]:
+    """The latest tax rate on revenue and warehouse cost per cubic metre."""
+    return (_parameter(spark, source_dir, "revenue_tax_rate", DEFAULT.revenue_tax_rate),
+            _parameter(spark, source_dir, "cost_per_m3", DEFAULT.cost_per_m3))
+
+
 def source_storage_margin(spark: SparkSession, source_dir: str) -> DataFrame:
     """Storage margin ratio of all storage invoices against the cost of the volume in the snapshots."""
-    return B.source_storage_margin(_invoices(spark, source_dir), read_table(spark, source_dir, "stock_snapshot"))
+    return B.source_storage_margin(_invoices(spark, source_dir), read_table(spark, source_dir, "stock_snapshot"), *_rates(spark, source_dir))
+
+
+def storage_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contribution margin of each storage invoice at the latest tax rate and unit cost."""
+    return B.storage_margin(_table(spark, source_dir, "storage_invoice"), *_rates(spark, source_dir))
 
 
 def fact_storage_margin(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Contribution margin of each storage invoice at the latest tax rate and unit cost, written by year."""
-    fact = B.storage_margin(
-        _table(spark, source_dir, "storage_invoice"),
-        _parameter(spark, source_dir, "revenue_tax_rate", DEFAULT.revenue_tax_rate),
-        _parameter(spark, source_dir, "cost_per_m3", DEFAULT.cost_per_m3))
-    return published_table(fact, source_dir, lake_dir, "fact_storage_margin", "year")
+    """Contribution margin of each storage invoice, written by year."""
+    return published_table(storage_margin(spark, source_dir), source_dir, lake_dir, "fact_storage_margin", "year")
 
 
 def revenue_leakage(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -61,6 +61,10 @@ def test_publish_replaces_only_selected_years(spark, sf0001, scratch):
     after = {r["year"]: r["count"] for r in wh.read_fact("fact_margin", schema)
              .groupBy("year").count().collect()}
     assert before == after
+    gold = Y.gold_layer(spark, sf0001, scratch)
+    facts = {n: gold[n].filter("year <> 2022") for n in Y.FACTS}  # an extract that lacks a year
+    Y.swap_in_years(spark, scratch, None, {}, facts, None, empty_missing=True)
+    assert wh.read_fact("fact_margin", schema).filter("year = 2022").count() == before[2022]
 
 
 def test_publish_resumes_unfinished_years(spark, sf0001, scratch):

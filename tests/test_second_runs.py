@@ -89,8 +89,9 @@ def test_published_years_stay_consistent(spark, sf0001, scratch):
     Y.conform_silver(spark, changed, lake)
     Y.build_gold(spark, changed, lake)
     rows = Y.publish_warehouse(spark, changed, [2021, 2024], lake).collect()
-    assert [r["target_rows"] for r in rows if (r["fact"], r["year"]) == ("fact_freight", 2021)] == [0]
+    assert ("fact_freight", 2021) not in {(r["fact"], r["year"]) for r in rows}
     store = ParquetWarehouse(spark, f"{lake}/warehouse")
+    assert store.years("fact_freight") == store.years("fact_outbound") - {2021}  # named, and gone from the lake
     vehicles = store.read_dimension("dim_vehicle")
     assert vehicles.filter("vehicle_type = 'AAA'").count() == 1
     tracked = store.read_fact("fact_tracking", Y.gold_layer(spark, changed, lake)["fact_tracking"].schema)
