@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlake.llm.graph import connected_components
+from freightlake.llm.storage import saved
 from freightlake.llm.words import batch_words, mix, run_hashes, text_groups
 
 SHINGLE_WORDS = 5
@@ -213,8 +214,19 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
-    """One document of each component, whole and with all columns; rows without an id stay."""
-    dropped = near_duplicates(documents, percent).where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    rows = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("row"), F.col("doc_id").cast("long").alias("own_id"))
+    """One document of each component, whole and with all columns; rows without an id stay.
+
+    Rows that share an id and a text are one document. If an id has several texts, every row is
+    judged by its own text, and any one row of a component stays.
+    """
+    content = F.md5(F.coalesce("text", F.lit("")))
+    ambiguous = documents.where("doc_id is not null").groupBy("doc_id").agg((F.min(content) != F.max(content)).alias("differs")).where("differs")
+    columns = documents.columns
+    rows = documents.select(F.struct(*[documents[c] for c in columns]).alias("row"), F.col("doc_id").cast("long").alias("own_id"))
+    if not ambiguous.isEmpty():
+        numbered = F.when(F.col("own_id").isNotNull(), F.monotonically_increasing_id())
+        rows = saved(rows.select("row", numbered.alias("own_id")), "numbered-documents")
+    found = near_duplicates(rows.select(F.col("own_id").alias("doc_id"), F.col("row.text").alias("text")), percent)
+    dropped = found.where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
     left = rows.join(dropped, F.col("own_id") == F.col("dropped_id"), "left_anti")
     return left.where("own_id is not null").dropDuplicates(["own_id"]).union(left.where("own_id is null")).select("row.*")

@@ -58,6 +58,13 @@ def new_ledger(spark: SparkSession) -> str:
     return path
 
 
+def shared_ledger(spark: SparkSession) -> str:
+    """The ledger that all runs on this cluster share, so that a text is scanned once however often it returns."""
+    path = f"{(spark.conf.get('spark.checkpoint.dir', None) or shared_dir(spark)).rstrip('/')}/secret-ledger"
+    spark.createDataFrame([], LEDGER_SCHEMA).write.mode("ignore").parquet(path)
+    return path
+
+
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
@@ -103,10 +110,10 @@ def scan_new_blobs(documents: DataFrame, ledger: str, rules: tuple[Rule, ...] =
 def secret_spans(documents: DataFrame, ledger: str | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Spans of each document by start, then rule: doc_id, spans (start, place, kind, end).
 
-    Without a ledger a new one is started and every text is scanned once.
+    Without a ledger the shared one is used.
     """
     spark = documents.sparkSession
-    ledger = ledger or new_ledger(spark)
+    ledger = ledger or shared_ledger(spark)
     scan_new_blobs(documents, ledger, rules)
     paths = documents.select("doc_id", address(F.col("text")).alias("blob"))
     return paths.join(_current_findings(spark, ledger, rules), "blob", "left").select(
@@ -142,20 +149,46 @@ def _masked(text: Column, rule: Rule, marker: str) -> Column:
         p["gap"], F.when(F.length(p["value"]) >= rule.least, F.lit(marker)).otherwise(F.coalesce(p["match"], F.lit(""))))), "")
 
 
+def _merged(spans: Column) -> Column:
+    """Spans, in order, with those that overlap joined into one."""
+    none = F.array().cast("array<struct<start: long, end: long>>")
+
+    def add(found: Column, span: Column) -> Column:
+        last = F.try_element_at(found, F.lit(-1))
+        own = F.struct(span["start"].alias("start"), span["end"].alias("end"))
+        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
+        apart = (F.size(found) == 0) | (last["end"] <= span["start"])
+        return F.when(apart, F.concat(found, F.array(own))).otherwise(F.concat(F.slice(found, 1, F.size(found) - 1), F.array(joined)))
+
+    return F.aggregate(spans, none, add)
+
+
+def _covered(text: Column, spans: Column, marker: str) -> Column:
+    """The text with a marker in place of each span; spans are in order and don't overlap."""
+    before = lambda i: F.when(i > 0, F.get(spans, i - 1)["end"]).otherwise(0)
+    part = lambda start, length: F.substr(text, (start + 1).cast("int"), length.cast("int"))
+    pieces = F.transform(spans, lambda s, i: F.concat(part(before(i), s["start"] - before(i)), F.lit(marker)))
+    end = F.element_at(spans, -1)["end"]
+    return F.concat(F.array_join(pieces, ""), part(end, F.length(text) - end))
+
+
 def redact_secrets(documents: DataFrame, ledger: str | None = None, rules: tuple[Rule, ...] = RULES, marker: str = "<secret>") -> DataFrame:
     """The documents with every found secret replaced by ``marker``; texts without one are untouched.
 
-    The columns of the input are returned, ``n_chars`` following the text where there is one.
+    Findings that overlap are replaced as one. The columns of the input are returned, ``n_chars``
+    following the text where there is one.
     """
     spark = documents.sparkSession
-    ledger = ledger or new_ledger(spark)
+    ledger = ledger or shared_ledger(spark)
     scan_new_blobs(documents, ledger, rules)
-    dirty = _current_findings(spark, ledger, rules).select("blob", F.lit(True).alias("dirty"))
+    dirty = _current_findings(spark, ledger, rules).select("blob", _merged(F.col("spans")).alias("found"), F.size("spans").alias("n"))
     text = F.col("row.text")
-    for rule in rules:
+    for rule in rules:  # quicker than cutting the text at each span, and the same while no findings overlap
         text = _masked(text, rule, marker)
+    overlap = F.size("found") < F.col("n")
+    text = F.when(overlap, _covered(F.col("row.text"), F.col("found"), marker)).otherwise(text)
     rows = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("row"), address(F.col("text")).alias("blob"))
-    masked = rows.join(dirty, "blob", "left").select("row", F.when(F.col("dirty"), text).otherwise(F.col("row.text")).alias("masked"))
+    masked = rows.join(dirty, "blob", "left").select("row", F.when(F.col("found").isNotNull(), text).otherwise(F.col("row.text")).alias("masked"))
     changed = {"text": F.col("masked"), "n_chars": F.when(F.col("masked").eqNullSafe(F.col("row.text")), F.col("row.n_chars"))
                .otherwise(F.length("masked").cast("long"))} if "n_chars" in documents.columns else {"text": F.col("masked")}
     return masked.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in documents.columns])
