@@ -5,7 +5,8 @@ messages in turn, the user first. Each turn may keep its role, get another, be m
 message before it, or have an empty message inserted in front. Dynamic programming over the states
 of that automaton picks the cheapest repair of the whole conversation, which is then rendered.
 
-A long conversation is cut into parts of ``PART`` turn numbers. The cheapest ways through a part from
+A long conversation is cut into parts of ``PART`` turn numbers; where more turns than that share these
+numbers or have none, the part is cut again by their order, in ranges over all tasks. The cheapest ways through a part from
 each state to each other are a small table, and such tables combine, so parts are repaired side by
 side once it is known in which states they begin and end. Putting the parts' texts together in order
 gives the conversation.
@@ -107,49 +108,67 @@ def render(turns: list[tuple[str | None, str | None]], begin: int = START, end:
 
 
 def _parts(table: pa.Table):
-    """(conv_id, part) and its rows, in order, of each part in a bucket."""
-    rows = table.sort_by([(c, "ascending") for c in ("conv_id", "part", "turn", "role", "text") if c in table.column_names]).to_pylist()
-    for key, own in groupby(rows, key=lambda r: (r["conv_id"], r["part"])):
+    """(conv_id, part, piece) and its rows, in order, of each part in a bucket."""
+    rows = table.sort_by([(c, "ascending") for c in ("conv_id", "part", "piece", "turn", "role", "text") if c in table.column_names]).to_pylist()
+    for key, own in groupby(rows, key=lambda r: (r["conv_id"], r["part"], r["piece"])):
         yield key, list(own)
 
 
+def _in_pieces(turns: DataFrame) -> DataFrame:
+    """The turns with the number ``piece`` that cuts parts of more than PART turns in order."""
+    crowded = turns.groupBy(F.col("conv_id").alias("c"), F.col("part").alias("p")).agg(F.count("*").alias("n")).where(F.col("n") > PART).checkpoint()
+    if crowded.isEmpty():
+        return turns.withColumn("piece", F.lit(0).cast("long"))
+    same = F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("part") == F.col("p"))
+    order = ["turn", "role", "text"]
+    ranges = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Saved, since ranges drawn again could differ.
+    ranged = turns.join(crowded, same, "left_semi").repartitionByRange(ranges, "conv_id", "part", *order).withColumn("range", F.spark_partition_id()).checkpoint()
+    place = F.row_number().over(Window.partitionBy("range", "conv_id", "part").orderBy(*order)) - 1
+    piece = F.col("range").cast("long") * (1 << 40) + F.floor(place / PART)
+    return turns.join(crowded, same, "left_anti").withColumn("piece", F.lit(0).cast("long")).unionByName(
+        ranged.withColumn("piece", piece).drop("range"))
+
+
 def format_conversations(conversations: DataFrame) -> DataFrame:
     """conv_id, part, n_turns, n_messages, cost and rendered, a row for each part of each conversation."""
     turns = conversations.selectExpr(
         "cast(conv_id as long) conv_id", "cast(turn as long) turn", "role", "text",
         f"coalesce(floor(cast(turn as long) / {PART}), {2**62 // PART}) part").distinct()
+    turns = _in_pieces(turns)
     buckets = turns.count() // BUCKET_ROWS + 1
-    turns = turns.withColumn("bucket", F.pmod(F.xxhash64("conv_id", "part"), F.lit(buckets)))
+    turns = turns.withColumn("bucket", F.pmod(F.xxhash64("conv_id", "part", "piece"), F.lit(buckets)))
 
     def tables(table: pa.Table) -> pa.Table:
-        out = [{"conv_id": c, "part": p, "costs": through([r["role"] for r in rows]).ravel().tolist()} for (c, p), rows in _parts(table)]
-        return pa.Table.from_pylist(out, pa.schema([("conv_id", pa.int64()), ("part", pa.int64()), ("costs", pa.list_(pa.float64()))]))
+        out = [{"conv_id": c, "part": p, "piece": q, "costs": through([r["role"] for r in rows]).ravel().tolist()} for (c, p, q), rows in _parts(table)]
+        return pa.Table.from_pylist(out, pa.schema([("conv_id", pa.int64()), ("part", pa.int64()), ("piece", pa.int64()), ("costs", pa.list_(pa.float64()))]))
 
     def boundaries(table: pa.Table) -> pa.Table:
-        rows = table.sort_by("part").to_pylist()
+        rows = table.sort_by([("part", "ascending"), ("piece", "ascending")]).to_pylist()
         states = path([np.array(r["costs"]).reshape(4, 4) for r in rows], START, ENDING)
         last = len(rows) - 1
-        out = [{"c": r["conv_id"], "p": r["part"], "begin": states[i], "end": None if i == last else states[i + 1]} for i, r in enumerate(rows)]
-        return pa.Table.from_pylist(out, pa.schema([("c", pa.int64()), ("p", pa.int64()), ("begin", pa.int32()), ("end", pa.int32())]))
+        out = [{"c": r["conv_id"], "p": r["part"], "q": r["piece"], "begin": states[i], "end": None if i == last else states[i + 1]} for i, r in enumerate(rows)]
+        return pa.Table.from_pylist(out, pa.schema([("c", pa.int64()), ("p", pa.int64()), ("q", pa.int64()), ("begin", pa.int32()), ("end", pa.int32())]))
 
     def repaired(table: pa.Table) -> pa.Table:
         out = []
-        for (conv_id, part), rows in _parts(table):
+        for (conv_id, part, piece), rows in _parts(table):
             begin = START if rows[0]["begin"] is None else rows[0]["begin"]
             text, cost, messages = render([(r["role"], r["text"]) for r in rows], begin, rows[0]["end"])
-            out.append({"conv_id": conv_id, "part": part, "n_turns": len(rows), "n_messages": messages, "cost": cost, "rendered": text})
+            out.append({"conv_id": conv_id, "part": part, "piece": piece, "n_turns": len(rows), "n_messages": messages, "cost": cost, "rendered": text})
         return pa.Table.from_pylist(out, pa.schema([
-            ("conv_id", pa.int64()), ("part", pa.int64()), ("n_turns", pa.int64()), ("n_messages", pa.int64()), ("cost", pa.float64()), ("rendered", pa.string())]))
+            ("conv_id", pa.int64()), ("part", pa.int64()), ("piece", pa.int64()), ("n_turns", pa.int64()), ("n_messages", pa.int64()), ("cost", pa.float64()), ("rendered", pa.string())]))
 
-    cut = turns.groupBy("conv_id").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select(F.col("conv_id").alias("long_id"))
-    long = turns.select("conv_id", "part", "turn", "role", "text", "bucket").join(cut, F.col("conv_id").eqNullSafe(F.col("long_id"))).drop("long_id")
+    key = F.struct("part", "piece")
+    cut = turns.groupBy("conv_id").agg(F.min(key).alias("low"), F.max(key).alias("high")).where("low < high").select(F.col("conv_id").alias("long_id"))
+    long = turns.select("conv_id", "part", "piece", "turn", "role", "text", "bucket").join(cut, F.col("conv_id").eqNullSafe(F.col("long_id"))).drop("long_id")
     states = (
-        long.groupBy("bucket").applyInArrow(tables, "conv_id long, part long, costs array<double>")
-        .groupBy("conv_id").applyInArrow(boundaries, "c long, p long, begin int, end int")
+        long.groupBy("bucket").applyInArrow(tables, "conv_id long, part long, piece long, costs array<double>")
+        .groupBy("conv_id").applyInArrow(boundaries, "c long, p long, q long, begin int, end int")
     )
-    number = F.dense_rank().over(Window.partitionBy("conv_id").orderBy("part")) - 1
+    number = F.dense_rank().over(Window.partitionBy("conv_id").orderBy("part", "piece")) - 1
     return (
-        turns.join(states, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("part") == F.col("p")), "left").drop("c", "p")
-        .groupBy("bucket").applyInArrow(repaired, "conv_id long, part long, n_turns long, n_messages long, cost double, rendered string")
-        .withColumn("part", number.cast("long"))
+        turns.join(states, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("part") == F.col("p")) & (F.col("piece") == F.col("q")), "left").drop("c", "p", "q")
+        .groupBy("bucket").applyInArrow(repaired, "conv_id long, part long, piece long, n_turns long, n_messages long, cost double, rendered string")
+        .withColumn("part", number.cast("long")).drop("piece")
     )

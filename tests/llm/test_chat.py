@@ -54,3 +54,15 @@ def test_odd_rows_and_long_conversations(spark):
     whole = chat.render([(r[2], r[3]) for r in rows if r[0] == 3])
     assert "".join(out[3, p]["rendered"] for p in range(3)) == whole[0] and whole[1] == 0
     assert chat.format_conversations(made.limit(0)).count() == 0
+
+
+def test_turns_without_numbers_are_cut_by_their_order(spark):
+    draw = random.Random(5)
+    rows = [(None, None, draw.choice(["user", "assistant", "tool"]), f"{i:05d}") for i in range(3300)] + [(8, 4, "user", f"{i:05d}") for i in range(1500)]
+    found = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)).collect()
+    assert max(r["n_turns"] for r in found) <= chat.PART
+    for conv in (None, 8):
+        text = "".join(r["rendered"] for r in sorted((r for r in found if r["conv_id"] == conv), key=lambda r: r["part"]))
+        own = sorted((r[2], r[3]) for r in rows if r[0] == conv)
+        whole = chat.render(own)
+        assert text == whole[0] and sum(r["cost"] for r in found if r["conv_id"] == conv) == whole[1]
