@@ -308,22 +308,19 @@ def _key_use(parent: str, key: str, children: list[tuple[str, str]]) -> str:
     return f"select coalesce(sum(greatest(u0 - 1, 0)), 0) as n0, {orphans} from (select {counts} from ({' union all '.join(uses)}) group by key)"
 
 
-# Data-quality findings of the raw layer: (code, finding, action).
+# What the audits find in the raw layer and what becomes of it: (audit or cleaning rule, finding, action).
 FINDINGS: list[tuple[str, str, str]] = [
-    ("CAD-01", "party tax ids that are not 14 digits", "reported; kept as stored"),
-    ("CAD-02", "catalogue items without a unit price", "flagged missing_price; never filled"),
-    ("CAD-03", "catalogue columns without any value", "dropped from the cleaned catalogue"),
-    ("PED-01", "current delivery dates outside the plausible window",
-     "nulled; original and flag kept"),
-    ("PED-02", "orders with an out-of-order phase history", "flagged broken_timeline"),
-    ("PED-03", "out-of-order orders whose delivery date is implausible",
-     "explained by PED-01; reported"),
-    ("EST-01", "items whose ledger movements sum below zero", "reported; snapshot is authoritative"),
-    ("EST-02", "items whose ledger differs from the latest snapshot",
-     "every movement flagged unreconciled"),
-    ("FIN-01", "freight invoices billed at a token amount", "flagged token_freight"),
-    ("FIN-02", "cost entries billed in a month outside the plausible window",
-     "billing month and posting date nulled; originals kept"),
+    ("tax_id_format", "parties whose tax id does not have 14 digits", "reported, kept as entered"),
+    ("missing_price", "items of the catalogue that have no price", "flagged, never priced by guess"),
+    ("dead_columns", "columns of the catalogue that are always empty", "left out of the cleaned catalogue"),
+    ("delivery_date", "current deliveries on a date that cannot be", "date set to null, kept beside it"),
+    ("broken_timeline", "orders that entered a phase before the one it follows", "flagged, left out of phase durations"),
+    ("broken_timeline_by_date", "of these, orders whose delivery date cannot be either", "explained by delivery_date"),
+    ("negative_ledger", "items that moved out more often than in", "reported, the snapshot counts"),
+    ("unreconciled_ledger", "items whose movements do not add up to their latest balance", "movements flagged; see trace_ledger_drift"),
+    ("token_freight", "freight billed at a token amount", "flagged, left out of prices per kg"),
+    ("cost_period", "costs billed in a month that cannot be", "month and date set to null, kept beside them"),
+    ("late_without_reason", "late deliveries that give no reason", "reported"),
 ]
 
 
@@ -334,26 +331,28 @@ def findings_catalog(t: Mapping[str, DataFrame], settings=DEFAULT) -> DataFrame:
     dead = sku.agg(*[F.count(F.col(c)).alias(c) for c in sku.columns],
                    F.count(F.lit(1)).alias("__rows"))
     dead_n = dead.select(sum((F.when((F.col(c) == 0) & (F.col("__rows") > 0), 1).otherwise(0)
-                              for c in sku.columns), F.lit(0)).alias("CAD-03"))
+                              for c in sku.columns), F.lit(0)).alias("dead_columns"))
     cur = current_deliveries(t["delivery"])
     broken = (ranked_events(t["order_phase"]).groupBy("order_id")
               .agg(F.bool_or("violation").alias("b")).filter("b"))
     attributed = broken.join(cur.select("order_id", "delivered_at"), "order_id", "left")
     parts = [
-        t["party"].agg(count_if(~F.col("tax_id").rlike(_FOURTEEN_DIGITS)).alias("CAD-01")),
-        sku.agg(F.count_if(F.col("unit_price").isNull()).alias("CAD-02")),
+        t["party"].agg(count_if(~F.col("tax_id").rlike(_FOURTEEN_DIGITS)).alias("tax_id_format")),
+        sku.agg(F.count_if(F.col("unit_price").isNull()).alias("missing_price")),
         dead_n,
         cur.agg(count_if(F.col("delivered_at").isNotNull() & ~in_window("delivered_at", s, e))
-                .alias("PED-01")),
-        attributed.agg(F.count(F.lit(1)).alias("PED-02"),
+                .alias("delivery_date"),
+                count_if((F.to_date("delivered_at") > F.col("promised_date")) & in_window("delivered_at", s, e) & F.col("delay_reason").isNull())
+                .alias("late_without_reason")),
+        attributed.agg(F.count(F.lit(1)).alias("broken_timeline"),
                        count_if(F.col("delivered_at").isNotNull()
-                                & ~in_window("delivered_at", s, e)).alias("PED-03")),
-        ledger_balance(t["stock_move"]).agg(F.count_if(F.col("ledger") < 0).alias("EST-01")),
+                                & ~in_window("delivered_at", s, e)).alias("broken_timeline_by_date")),
+        ledger_balance(t["stock_move"]).agg(F.count_if(F.col("ledger") < 0).alias("negative_ledger")),
         ledger_vs_latest(t["stock_move"], t["stock_snapshot"]).agg(
-            F.count_if("divergent").alias("EST-02")),
+            F.count_if("divergent").alias("unreconciled_ledger")),
         t["freight_invoice"].agg(count_if(F.col("gross_freight") <= F.lit(settings.token_threshold))
-                                 .alias("FIN-01")),
-        t["cost_entry"].agg(count_if(~in_window("billing_month", s, e)).alias("FIN-02")),
+                                 .alias("token_freight")),
+        t["cost_entry"].agg(count_if(~in_window("billing_month", s, e)).alias("cost_period")),
     ]
     measures = side_by_side(*parts)
     rows = [F.struct(F.lit(code).alias("code"), F.lit(text).alias("finding"),

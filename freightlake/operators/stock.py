@@ -136,3 +136,24 @@ def expiring_stock(stock_snapshot: DataFrame, receipt_line: DataFrame, stock_mov
         .withColumn("unsold", (F.col("short") - F.coalesce(F.lag("short").over(so_far), F.lit(0))).cast("bigint"))
         .select("sku_id", "lot_code", "expiry_date", "units", (F.col("expiry_date") < F.col("counted_on")).alias("expired"), "unsold",
                 (F.col("unsold") * F.col("unit_price")).cast("decimal(33,2)").alias("unsold_value")))
+
+
+def trace_ledger_drift(stock_move: DataFrame, stock_snapshot: DataFrame) -> DataFrame:
+    """Periods between two snapshots of an item in a warehouse in which its ledger doesn't explain the balance.
+
+    A snapshot shows the stock at the start of its day, so that day's movements belong to the next
+    period; the first period begins with the ledger. Movements are summed per day first, so an item
+    that moves very often meets the running sum with one row a day at most.
+    """
+    place = ["sku_id", "warehouse_id"]
+    counted = stock_snapshot.groupBy(*place, F.col("snapshot_date").alias("day")).agg(F.sum("balance").alias("balance"))
+    moved = stock_move.groupBy(*place, F.to_date("moved_at").alias("day")).agg(F.sum("quantity").alias("quantity"))
+    days = counted.join(moved, [*place, "day"], "full")
+    earlier = Window.partitionBy(*place).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    by_date = Window.partitionBy(*place).orderBy("day")
+    periods = (
+        days.withColumn("ledger", F.coalesce(F.sum("quantity").over(earlier), F.lit(0))).filter("balance is not null")
+        .withColumns({"previous_date": F.lag("day").over(by_date), "opening": F.coalesce(F.lag("balance").over(by_date), F.lit(0)),
+                      "moved": F.col("ledger") - F.coalesce(F.lag("ledger").over(by_date), F.lit(0))}))
+    return periods.withColumn("drift", F.col("balance") - F.col("opening") - F.col("moved")).filter("drift <> 0").select(
+        *place, F.col("day").alias("snapshot_date"), "previous_date", "opening", "moved", "balance", "drift")

@@ -243,6 +243,35 @@ def gold_layer(spark: SparkSession, source_dir: str, lake_dir: str | None = None
     return layer
 
 
+def _written_fact(spark: SparkSession, source_dir: str, lake_dir: str | None, name: str) -> DataFrame:
+    return published_table(getattr(Star.from_sources(spark, source_dir), name), source_dir, lake_dir, name, "year")
+
+
+def fact_tracking(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Order-line fact with delivery outcome, measures and quality flags, written by year."""
+    return _written_fact(spark, source_dir, lake_dir, "fact_tracking")
+
+
+def fact_stock_snapshot(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Stock snapshot fact with owner, values and storage cost, written by year."""
+    return _written_fact(spark, source_dir, lake_dir, "fact_stock_snapshot")
+
+
+def fact_outbound(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Outbound movement fact with handling and pickup days of the order, written by year."""
+    return _written_fact(spark, source_dir, lake_dir, "fact_outbound")
+
+
+def fact_freight(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Freight invoice fact with weight band, price target and carrier, written by year."""
+    return _written_fact(spark, source_dir, lake_dir, "fact_freight")
+
+
+def fact_margin(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Contribution margin per billed transport operation and per return cost, written by year."""
+    return _written_fact(spark, source_dir, lake_dir, "fact_margin")
+
+
 # ------------------------------------------------------------------ acceptance suites
 
 SUITE_SCHEMA = "suite string, check string, year int, observed double, low double, " \

@@ -529,6 +529,12 @@ def derive_stock_movements(spark: SparkSession, source_dir: str) -> DataFrame:
         spark.read.parquet(table_path(source_dir, name)) for name in ("receipt_line", "appointment")])
 
 
+def trace_ledger_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods in which the stock ledger of an item and its snapshots part, and by how much."""
+    s = _src(spark, source_dir)
+    return S.trace_ledger_drift(s.stock_move, s.stock_snapshot)
+
+
 def findings_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """The data-quality findings with their measure on the data and the action taken."""
     s = _src(spark, source_dir)

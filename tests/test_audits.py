@@ -17,20 +17,20 @@ def _one(df, col):
 
 def test_findings_match_the_audits(spark, odd):
     found = {r["code"]: r["measure"] for r in reports.findings_catalog(spark, odd).collect()}
-    assert found["CAD-01"] == {r["check"]: r["n"] for r in
+    assert found["tax_id_format"] == {r["check"]: r["n"] for r in
                                reports.domain_violations(spark, odd).collect()}["tax_id_not_14_digits"]
-    assert found["CAD-02"] == _one(reports.missing_value_rate(spark, odd), "missing")
-    assert found["CAD-03"] == 4
+    assert found["missing_price"] == _one(reports.missing_value_rate(spark, odd), "missing")
+    assert found["dead_columns"] == 4
     implausible = reports.implausible_dates(spark, odd).agg(F.sum("n")).first()[0] or 0
-    assert found["PED-01"] == implausible
+    assert found["delivery_date"] == implausible
     attribution = reports.violation_attribution(spark, odd).first()
-    assert found["PED-02"] == attribution["orders_out_of_order"]
-    assert found["PED-03"] == attribution["with_implausible_date"]
-    assert found["EST-01"] == _one(reports.negative_balances(spark, odd), "negative")
-    assert found["EST-02"] == _one(reports.ledger_vs_snapshot(spark, odd), "divergent")
-    assert found["FIN-01"] == _one(reports.token_amount_impact(spark, odd), "token")
+    assert found["broken_timeline"] == attribution["orders_out_of_order"]
+    assert found["broken_timeline_by_date"] == attribution["with_implausible_date"]
+    assert found["negative_ledger"] == _one(reports.negative_balances(spark, odd), "negative")
+    assert found["unreconciled_ledger"] == _one(reports.ledger_vs_snapshot(spark, odd), "divergent")
+    assert found["token_freight"] == _one(reports.token_amount_impact(spark, odd), "token")
     invalid = reports.quarantine_cost_period(spark, odd).filter("invalid_period").count()
-    assert found["FIN-02"] == invalid
+    assert found["cost_period"] == invalid
 
 
 def _empty(spark, name):
