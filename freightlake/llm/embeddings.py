@@ -1,6 +1,8 @@
 """Near-duplicate embeddings.
 
-Spherical k-means, fitted on a bounded sample, gives the cells. If two vectors are within the allowed
+Spherical k-means, fitted on a sample, gives the cells. Their number grows with the vectors, at most by
+twice the square root, and so does the sample beyond ``SAMPLE``; both placing and comparing a vector
+then cost in proportion to that root. If two vectors are within the allowed
 angle, the direction midway between them is within half of it of both. So each vector visits its own
 cell and those whose boundary is within half the angle, and every pair meets in the midway cell. A
 pair that meets in several cells counts in the first of them. Within a cell all products are taken
@@ -13,6 +15,8 @@ once and count as often as they occur; other columns are ignored, whatever their
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +26,7 @@ from pyspark.sql import functions as F
 
 from freightlake.llm.graph import connected_components
 
-SAMPLE, CELL_VECTORS, MOST_CELLS = 20_000, 500, 1024
+SAMPLE, CELL_VECTORS, CELL_SAMPLE = 20_000, 500, 10
 BLOCK = 2048
 
 
@@ -109,9 +113,11 @@ def link_embeddings(embeddings: DataFrame, least_cosine: float = 0.98) -> DataFr
     classes = vectors.where("unit is not null and vec_id is not null").groupBy("key").agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("times"), F.first("label").alias("label"), F.first("unit").alias("unit")).checkpoint()
 
-    sample = classes.select("unit").orderBy(F.xxhash64("first_id")).limit(SAMPLE).collect()
-    width = max((len(r[0]) for r in sample), key=[len(r[0]) for r in sample].count, default=0)
-    cells = min(MOST_CELLS, classes.count() // CELL_VECTORS + 1)
+    number = classes.count()
+    cells = min(number // CELL_VECTORS, 2 * math.isqrt(number)) + 1
+    sample = classes.select("unit").orderBy(F.xxhash64("first_id")).limit(max(SAMPLE, CELL_SAMPLE * cells)).collect()
+    lengths = Counter(len(r[0]) for r in sample)
+    width = max(lengths, key=lengths.get, default=0)
     centres = spherical_kmeans(np.array([np.frombuffer(r[0], dtype=np.float64) for r in sample if len(r[0]) == width]), cells) if sample else None
 
     def to_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
